@@ -23,6 +23,9 @@ def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
     counts = child.where(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("occurrences"))
     parents = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     orphans = counts.join(parents, counts[child_col] == parents["_parent_key"], "left_anti")
-    if skip_if_empty and (child.isEmpty() or parent.isEmpty()):
-        return orphans.limit(0)
+    if skip_if_empty:
+        # An empty child gives no orphans anyway; an empty parent skips the
+        # check. The emptiness test is a one-row scalar subquery, not an action.
+        parent_rows = parent.limit(1).agg(F.count(F.lit(1)))
+        orphans = orphans.where(parent_rows.scalar() > 0)
     return orphans
