@@ -472,9 +472,18 @@ def build_layers(spark, feed_dir):
     return pipeline.build_layers(spark, feed_dir, _run_dir(spark, "layers", feed_dir))
 
 
-def publish_tables(spark, feed_dir, mode: str = "replace"):
+def publish_tables(spark, feed_dir, mode: str = "replace", database: str | None = None):
+    """Publish every silver and gold table into a catalog database.
+
+    Without a database name, a database of its own is created with its
+    files below the shared folder.
+    """
     L = _layers(spark, feed_dir)
-    return pipeline.publish_tables(spark, {**L.silver_tables(), **L.gold_tables()}, mode)
+    if database is None:
+        location = _run_dir(spark, "catalog", feed_dir, fresh=True)
+        database = "hoopflow_" + os.path.basename(location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    return pipeline.publish_tables(spark, {**L.silver_tables(), **L.gold_tables()}, mode, database)
 
 
 def sql_over_views(spark, feed_dir, season: int = 2024):

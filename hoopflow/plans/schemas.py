@@ -58,10 +58,14 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     A present column is cast (a value that cannot be cast becomes null); an
     absent one is all null of its type.
     """
+    # Columns are matched by exact name; positional names keep a column such
+    # as TEAM_ID from clashing with team_id under case-insensitive resolution.
+    position = {name: i for i, name in enumerate(df.columns)}
+    renamed = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
     cols = []
     for f in schema.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
+        if f.name in position:
+            cols.append(F.col(f"_c{position[f.name]}").try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return renamed.select(*cols)
