@@ -186,3 +186,66 @@ def drop_invalid_keys(play_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = flagged.where("_ok").drop("_ok").withColumn("game_id", game_id)
     dropped = flagged.agg(F.count_if(~F.col("_ok")).alias("dropped_rows"))
     return kept, dropped
+
+
+# Cross-checks stated over the raw feeds (DuckDB SQL).
+CLASSIFY_GAME_TYPES_SQL = """
+SELECT seasonType, count(*) AS rows,
+  CAST(CASE seasonType WHEN 'Pre Season' THEN 0 WHEN 'Preseason' THEN 0 WHEN 'Regular Season' THEN 1
+       WHEN 'All-Star' THEN 2 WHEN 'Playoffs' THEN 3 WHEN 'PlayIn' THEN 3 ELSE 1 END AS TINYINT) AS game_type_id
+FROM schedule GROUP BY seasonType
+"""
+
+ROSTER_JERSEYS_SQL = """
+SELECT playerId, jerseyNum,
+  CAST(CASE WHEN d = floor(d) AND d BETWEEN 0 AND 99 THEN d END AS TINYINT) AS jersey_num
+FROM (SELECT playerId, jerseyNum, TRY_CAST(regexp_replace(jerseyNum, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38, 6)) AS d FROM rosters)
+"""
+
+NORMALIZE_COUNTRIES_SQL = """
+SELECT playerId, country,
+  CASE WHEN t IS NULL OR t = '' THEN 'United States'
+       WHEN t IN ('USA', 'US', 'United States of America') THEN 'United States'
+       WHEN t IN ('UK', 'Great Britain') THEN 'United Kingdom'
+       ELSE t END AS country_name
+FROM (SELECT playerId, country, regexp_replace(country, '^\\s+|\\s+$', '', 'g') AS t FROM rosters)
+"""
+
+PLAYING_MINUTES_SQL = """
+WITH recs AS (
+  SELECT gameId, unnest(homeTeam_players) AS p FROM box_scores
+  UNION ALL SELECT gameId, unnest(awayTeam_players) FROM box_scores
+), m AS (SELECT gameId, p.personId AS personId, p.statistics.minutes AS minutes_text FROM recs)
+SELECT gameId, personId, minutes_text,
+  CASE WHEN starts_with(minutes_text, 'PT') THEN
+    coalesce(TRY_CAST(regexp_extract(minutes_text, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 1) AS DOUBLE), 0) * 60
+    + coalesce(TRY_CAST(regexp_extract(minutes_text, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 2) AS DOUBLE), 0)
+    + coalesce(TRY_CAST(regexp_extract(minutes_text, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 3) AS DOUBLE), 0) / 60
+  END AS minutes
+FROM m
+"""
+
+SCORE_COLUMNS_SQL = """
+SELECT gameId, actionNumber, h AS home_score, a AS away_score, h - a AS score_margin,
+  CASE WHEN h IS NOT NULL AND a IS NOT NULL THEN h::VARCHAR || '-' || a::VARCHAR END AS score_text
+FROM (
+  SELECT gameId, actionNumber,
+    CAST(CASE WHEN hd = floor(hd) THEN hd END AS INTEGER) AS h, CAST(CASE WHEN ad = floor(ad) THEN ad END AS INTEGER) AS a
+  FROM (SELECT gameId, actionNumber,
+          TRY_CAST(regexp_replace(scoreHome, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38, 6)) AS hd,
+          TRY_CAST(regexp_replace(scoreAway, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38, 6)) AS ad
+        FROM play_events)
+)
+"""
+
+REPAIR_RANGES_SQL = """
+SELECT playerId, CASE WHEN seasonExperience < 0 THEN 0 ELSE seasonExperience END AS seasons_experience,
+  CASE WHEN w > 0 THEN w END AS weight
+FROM (SELECT playerId, seasonExperience,
+        CAST(CASE WHEN d = floor(d) AND d BETWEEN -2147483648 AND 2147483647 THEN d END AS INTEGER) AS w
+      FROM (SELECT *, TRY_CAST(regexp_replace(weight, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38, 6)) AS d FROM rosters))
+"""
+
+FIRST_NON_NULL_SQL = """
+SELECT playerId, coalesce(TEAM_ABBREVIATION, TEAM_TRICODE, 'FA') AS team_abbreviation FROM rosters
+"""

@@ -221,3 +221,41 @@ def dim_draft_picks(rosters: DataFrame) -> DataFrame:
         F.col("draftRound").cast("tinyint").alias("draft_round"),
         F.col("draftNumber").cast("smallint").alias("draft_number"),
     ).distinct()
+
+
+# Cross-checks stated over the raw feeds (DuckDB SQL).
+HASH_KEYS_SQL = """
+SELECT arenaName, arenaState, arenaCity, key_text,
+  CAST(('0x' || substr(md5(key_text), 1, 8))::UBIGINT % 1000000 AS INTEGER) AS venue_id
+FROM (SELECT DISTINCT arenaName, arenaState, arenaCity, arenaName || '_' || arenaState || '_' || arenaCity AS key_text
+      FROM schedule WHERE arenaName IS NOT NULL AND arenaState IS NOT NULL AND arenaCity IS NOT NULL)
+"""
+
+DIM_EVENT_TYPES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY event_msg_type) AS TINYINT) AS event_msg_type_id, event_msg_type
+FROM (
+  SELECT actionType AS event_msg_type FROM play_events WHERE actionType IS NOT NULL
+  UNION
+  SELECT unnest(['2pt', '3pt', 'freethrow', 'rebound', 'steal', 'block', 'turnover', 'jumpball',
+                 'foul', 'violation', 'instantreplay', 'game', 'period', 'timeout', 'substitution', 'memo'])
+)
+"""
+
+DIM_COUNTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY country_name <> 'United States', country_name) AS SMALLINT) AS country_id, country_name
+FROM (
+  SELECT DISTINCT CASE WHEN t IS NULL OR t = '' THEN 'United States'
+       WHEN t IN ('USA', 'US', 'United States of America') THEN 'United States'
+       WHEN t IN ('UK', 'Great Britain') THEN 'United Kingdom' ELSE t END AS country_name
+  FROM (SELECT regexp_replace(country, '^\\s+|\\s+$', '', 'g') AS t FROM rosters)
+)
+"""
+
+DIM_AFFILIATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY affiliation_type) AS SMALLINT) AS affiliation_id, affiliation_type
+FROM (
+  SELECT t AS affiliation_type FROM (SELECT regexp_replace(lastAffiliation, '^\\s+|\\s+$', '', 'g') AS t FROM rosters)
+  WHERE t IS NOT NULL AND t <> '' AND lower(t) NOT IN ('nan', 'none')
+  UNION SELECT unnest(['None', 'High School', 'International'])
+)
+"""

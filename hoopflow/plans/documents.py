@@ -132,3 +132,52 @@ def shooting_efficiency(flat_players: DataFrame) -> DataFrame:
         ratio_or_zero(F.col("points"), ts_den).alias("ts_pct"),
         ratio_or_zero(efg_num, fga).alias("efg_pct"),
     )
+
+
+# Cross-checks stated over the raw box-score documents (DuckDB SQL).
+_PLAYER_RECORDS_SQL = """
+WITH sides AS (
+  SELECT gameId, unnest(homeTeam_players) AS p FROM box_scores
+  UNION ALL SELECT gameId, unnest(awayTeam_players) FROM box_scores
+), played AS (SELECT gameId, p.personId AS personId, p.name AS name, unnest(p.statistics) FROM sides WHERE p.played = '1')
+"""
+
+LEAGUE_AVERAGES_SQL = _PLAYER_RECORDS_SQL + """
+SELECT count(*) AS lines, avg(points) AS pts_mean, avg(assists) AS ast_mean, avg(reboundsTotal) AS reb_mean FROM played
+"""
+
+TOP_PERFORMANCES_SQL = _PLAYER_RECORDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY points DESC NULLS LAST, gameId, personId) AS INTEGER) AS rank, gameId, personId, name, points
+FROM played ORDER BY points DESC NULLS LAST, gameId, personId LIMIT 5
+"""
+
+SHOOTING_EFFICIENCY_SQL = _PLAYER_RECORDS_SQL + """
+SELECT gameId, personId,
+  CASE WHEN fieldGoalsAttempted > 0 THEN fieldGoalsMade / fieldGoalsAttempted ELSE 0 END AS fg_pct,
+  CASE WHEN threePointersAttempted > 0 THEN threePointersMade / threePointersAttempted ELSE 0 END AS fg3_pct,
+  CASE WHEN freeThrowsAttempted > 0 THEN freeThrowsMade / freeThrowsAttempted ELSE 0 END AS ft_pct,
+  CASE WHEN 2 * (fieldGoalsAttempted + 0.44 * freeThrowsAttempted) > 0
+       THEN points / (2 * (fieldGoalsAttempted + 0.44 * freeThrowsAttempted)) ELSE 0 END AS ts_pct,
+  CASE WHEN fieldGoalsAttempted > 0 THEN (fieldGoalsMade + 0.5 * threePointersMade) / fieldGoalsAttempted ELSE 0 END AS efg_pct
+FROM played
+"""
+
+PLAYER_PERFORMANCE_SQL = _PLAYER_RECORDS_SQL + """
+SELECT name, sides_team.teamId AS teamId, count(*) AS games,
+  round_even(avg(points) * 100, 0) / 100 AS pts_mean, max(points) AS pts_max, sum(points)::BIGINT AS pts_sum,
+  round_even(avg(assists) * 100, 0) / 100 AS ast_mean, max(assists) AS ast_max, sum(assists)::BIGINT AS ast_sum,
+  round_even(avg(reboundsTotal) * 100, 0) / 100 AS reb_mean, max(reboundsTotal) AS reb_max, sum(reboundsTotal)::BIGINT AS reb_sum,
+  round_even(avg(steals) * 100, 0) / 100 AS stl_mean, sum(steals)::BIGINT AS stl_sum,
+  round_even(avg(blocks) * 100, 0) / 100 AS blk_mean, sum(blocks)::BIGINT AS blk_sum,
+  round_even(avg(turnovers) * 100, 0) / 100 AS tov_mean, sum(turnovers)::BIGINT AS tov_sum,
+  round_even(avg(fieldGoalsPercentage) * 100, 0) / 100 AS fg_pct_mean,
+  round_even(avg(threePointersPercentage) * 100, 0) / 100 AS fg3_pct_mean,
+  round_even(avg(freeThrowsPercentage) * 100, 0) / 100 AS ft_pct_mean
+FROM (
+  SELECT t.teamId, t.p.name AS name, unnest(t.p.statistics) FROM (
+    SELECT homeTeam_teamId AS teamId, unnest(homeTeam_players) AS p FROM box_scores
+    UNION ALL SELECT awayTeam_teamId, unnest(awayTeam_players) FROM box_scores
+  ) t WHERE t.p.played = '1' AND t.p.statistics.points IS NOT NULL
+) sides_team
+GROUP BY name, sides_team.teamId
+"""

@@ -198,9 +198,13 @@ def player_season_averages(player_boxscore: DataFrame) -> DataFrame:
     )
     means = [("mpg", "minutes"), ("ppg", "pts"), ("rpg", "reb"), ("apg", "ast"), ("spg", "stl"), ("bpg", "blk"), ("tpg", "tov")]
     sums = [("fgm_total", "fgm"), ("fga_total", "fga"), ("fg3m_total", "fg3m"), ("fg3a_total", "fg3a"), ("ftm_total", "ftm"), ("fta_total", "fta")]
+    # Minutes are whole hundredths of a second, so they are summed exactly as
+    # integers; the mean then does not depend on the order of addition.
+    hundredths = F.round(F.col("minutes") * 6000).cast("bigint")
     agg = played.groupBy("player_id", "season").agg(
         F.count(F.col("game_id")).alias("gp"),
-        *[F.avg(c).alias(n) for n, c in means],
+        (F.sum(hundredths) / F.count(hundredths) / F.lit(6000.0)).alias("mpg"),
+        *[F.avg(c).alias(n) for n, c in means if n != "mpg"],
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in sums],
     )
     return agg.select(
@@ -244,3 +248,98 @@ def team_standings(team_games: DataFrame, teams: DataFrame, game_type_id: int =
         F.round("_for", 2).alias("avg_points_for"),
         F.round("_against", 2).alias("avg_points_against"),
     ).orderBy(F.col("wins").desc(), F.col("avg_points_for").desc(), "team_id", "season")
+
+
+# Regular-season standings stated directly over the raw feeds (DuckDB SQL),
+# used to cross-check `team_standings`. Team names take the first non-null
+# sighting by source (home, away, roster) and then row order.
+TEAM_STANDINGS_SQL = """
+WITH sched AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id, row_number() OVER () AS rn FROM schedule
+), games AS (
+  SELECT game_id, min(season) AS season,
+         min(CASE seasonType WHEN 'Pre Season' THEN 0 WHEN 'Preseason' THEN 0 WHEN 'Regular Season' THEN 1
+                             WHEN 'All-Star' THEN 2 WHEN 'Playoffs' THEN 3 WHEN 'PlayIn' THEN 3 ELSE 1 END) AS game_type_id
+  FROM sched WHERE game_id IS NOT NULL AND game_id <> 0 GROUP BY game_id
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), tt AS (
+  SELECT game_id, homeTeam_teamId AS team_id, true AS is_home, homeTeam_statistics_points AS pts FROM one WHERE homeTeam_teamId IS NOT NULL
+  UNION ALL
+  SELECT game_id, awayTeam_teamId, false, awayTeam_statistics_points FROM one WHERE awayTeam_teamId IS NOT NULL
+), tg AS (
+  SELECT tt.*, g.season, g.game_type_id, count(*) OVER (PARTITION BY tt.game_id) AS n FROM tt JOIN games g USING (game_id)
+), paired AS (
+  SELECT a.team_id, a.season, a.pts, CASE WHEN a.n = 2 THEN b.pts END AS opp_pts
+  FROM tg a LEFT JOIN tg b ON a.game_id = b.game_id AND a.is_home <> b.is_home AND a.n = 2
+  WHERE a.game_type_id = 1
+), sightings AS (
+  SELECT homeTeam_teamId AS team_id, 0 AS src, rn, homeTeam_teamName AS team_name, homeTeam_teamTricode AS abbr FROM sched
+  UNION ALL SELECT awayTeam_teamId, 1, rn, awayTeam_teamName, awayTeam_teamTricode FROM sched
+  UNION ALL SELECT TEAM_ID, 2, row_number() OVER (), TEAM_NAME, TEAM_ABBREVIATION FROM rosters
+), names AS (
+  SELECT team_id,
+         coalesce(arg_min(team_name, src * 1000000000 + rn) FILTER (WHERE team_name IS NOT NULL), '') AS team_name_team,
+         coalesce(arg_min(abbr, src * 1000000000 + rn) FILTER (WHERE abbr IS NOT NULL), '') AS team_abbreviation_team
+  FROM sightings WHERE team_id IS NOT NULL AND team_id <> 0 GROUP BY team_id
+  UNION ALL SELECT 0, 'Free Agents', 'FA'
+)
+SELECT p.team_id, n.team_name_team, n.team_abbreviation_team, CAST(p.season AS SMALLINT) AS season,
+       count(*) AS games_played,
+       count(*) FILTER (WHERE p.pts > p.opp_pts) AS wins,
+       count(*) FILTER (WHERE p.pts < p.opp_pts) AS losses,
+       round(avg(p.pts), 2) AS avg_points_for,
+       round(avg(p.opp_pts), 2) AS avg_points_against
+FROM paired p LEFT JOIN names n USING (team_id)
+GROUP BY ALL
+"""
+
+# Season averages of played player lines stated over the raw feeds (DuckDB SQL),
+# used to cross-check `player_season_averages`; means round half to even.
+PLAYER_SEASON_AVERAGES_SQL = """
+WITH games AS (
+  SELECT TRY_CAST(trim(gameId) AS BIGINT) AS game_id, min(season) AS season FROM schedule
+  WHERE TRY_CAST(trim(gameId) AS BIGINT) IS NOT NULL AND TRY_CAST(trim(gameId) AS BIGINT) <> 0 GROUP BY 1
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), sides AS (
+  SELECT game_id, unnest(homeTeam_players) AS p FROM one WHERE homeTeam_teamId IS NOT NULL
+  UNION ALL SELECT game_id, unnest(awayTeam_players) FROM one WHERE awayTeam_teamId IS NOT NULL
+), lines AS (
+  SELECT s.game_id, p.personId AS player_id, g.season,
+    CASE WHEN starts_with(p.statistics.minutes, 'PT') THEN
+      coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 1) AS DOUBLE), 0) * 60
+      + coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 2) AS DOUBLE), 0)
+      + coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 3) AS DOUBLE), 0) / 60
+    END AS minutes,
+    p.statistics.points AS pts, p.statistics.reboundsTotal AS reb, p.statistics.assists AS ast,
+    p.statistics.steals AS stl, p.statistics.blocks AS blk, p.statistics.turnovers AS tov,
+    p.statistics.fieldGoalsMade AS fgm, p.statistics.fieldGoalsAttempted AS fga,
+    p.statistics.threePointersMade AS fg3m, p.statistics.threePointersAttempted AS fg3a,
+    p.statistics.freeThrowsMade AS ftm, p.statistics.freeThrowsAttempted AS fta
+  FROM sides s LEFT JOIN games g USING (game_id)
+  WHERE p.played = '1'
+), agg AS (
+  SELECT player_id, season, count(*) AS gp, sum(round(minutes * 6000)::BIGINT) / count(minutes) / 6000.0 AS mpg, avg(pts) AS ppg, avg(reb) AS rpg, avg(ast) AS apg,
+         avg(stl) AS spg, avg(blk) AS bpg, avg(tov) AS tpg,
+         coalesce(sum(fgm), 0)::BIGINT AS fgm_total, coalesce(sum(fga), 0)::BIGINT AS fga_total,
+         coalesce(sum(fg3m), 0)::BIGINT AS fg3m_total, coalesce(sum(fg3a), 0)::BIGINT AS fg3a_total,
+         coalesce(sum(ftm), 0)::BIGINT AS ftm_total, coalesce(sum(fta), 0)::BIGINT AS fta_total
+  FROM lines WHERE player_id IS NOT NULL AND season IS NOT NULL GROUP BY player_id, season
+)
+SELECT player_id, CAST(season AS SMALLINT) AS season, gp,
+  round_even(mpg * 100, 0) / 100 AS mpg, round_even(ppg * 100, 0) / 100 AS ppg, round_even(rpg * 100, 0) / 100 AS rpg,
+  round_even(apg * 100, 0) / 100 AS apg, round_even(spg * 100, 0) / 100 AS spg, round_even(bpg * 100, 0) / 100 AS bpg,
+  round_even(tpg * 100, 0) / 100 AS tpg,
+  fgm_total, fga_total, fg3m_total, fg3a_total, ftm_total, fta_total,
+  round_even(fgm_total / CASE WHEN fga_total = 0 THEN 1 ELSE fga_total END * 100, 0) / 100 AS fg_pct,
+  round_even(fg3m_total / CASE WHEN fg3a_total = 0 THEN 1 ELSE fg3a_total END * 100, 0) / 100 AS three_pct,
+  round_even(ftm_total / CASE WHEN fta_total = 0 THEN 1 ELSE fta_total END * 100, 0) / 100 AS ft_pct
+FROM agg
+"""

@@ -253,3 +253,16 @@ __all__ = [
     "value_frequencies",
     "numeric_summary",
 ]
+
+
+# Cross-checks stated over the raw feeds (DuckDB SQL).
+CHECK_PRIMARY_KEY_SQL = """
+SELECT gameId, actionNumber, count(*) AS occurrences FROM play_events GROUP BY gameId, actionNumber HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT gameId, count(*) AS occurrences FROM play_events
+WHERE gameId IS NOT NULL AND gameId NOT IN (SELECT gameId FROM schedule WHERE gameId IS NOT NULL)
+  AND (SELECT count(*) FROM schedule) > 0
+GROUP BY gameId
+"""

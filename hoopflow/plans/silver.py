@@ -404,3 +404,20 @@ def silver_play_by_play(play_events: DataFrame, event_types: DataFrame, event_ac
     """
     latest = latest_by_key(valid_events(play_events), ["game_id", "event_num"])
     return encode_events(latest, event_types, event_actions)
+
+
+# The home and away team rows of single-document games, stated over the raw
+# documents (DuckDB SQL) to cross-check `silver_team_totals`.
+SILVER_TEAM_TOTALS_SQL = """
+WITH docs AS (SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores),
+one AS (SELECT * FROM docs WHERE game_id > 0
+        AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1))
+SELECT game_id, homeTeam_teamId AS team_id, true AS is_home, homeTeam_statistics_points::SMALLINT AS pts,
+       homeTeam_statistics_reboundsTotal::SMALLINT AS reb, homeTeam_statistics_assists::SMALLINT AS ast,
+       homeTeam_statistics_pointsFromTurnovers::SMALLINT AS pts_off_to
+FROM one WHERE homeTeam_teamId IS NOT NULL
+UNION ALL
+SELECT game_id, awayTeam_teamId, false, awayTeam_statistics_points::SMALLINT, awayTeam_statistics_reboundsTotal::SMALLINT,
+       awayTeam_statistics_assists::SMALLINT, awayTeam_statistics_pointsFromTurnovers::SMALLINT
+FROM one WHERE awayTeam_teamId IS NOT NULL
+"""
