@@ -31,7 +31,12 @@ __all__ = [
 ]
 
 # Characters Python's str.strip() treats as white space.
-WHITESPACE = "\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WHITESPACE = "\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:
@@ -40,7 +45,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space of every kind (not only blanks)."""
-    return F.regexp_replace(_col(c), f"^[{WHITESPACE}]+|[{WHITESPACE}]+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c) -> Column:
@@ -49,17 +54,24 @@ def is_blank(c) -> Column:
     return c.isNull() | (strip_ws(c) == "")
 
 
+# Decimal or exponent notation, optionally signed.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def whole_number(c, dtype: str = "bigint") -> Column:
     """A whole number of the given integer width, or null.
 
-    Text is stripped and read as a decimal; it counts only if it has no
+    Text is stripped and read as a number; it counts only if it has no
     fractional part and fits the width. Blank, non-numeric, NaN, fractional
-    and out-of-range values give null.
+    and out-of-range values give null. Plain integer text takes a direct
+    cast; only other text goes through a decimal.
     """
     text = strip_ws(_col(c).cast("string"))
-    dec = text.try_cast(DecimalType(38, 6))
+    # Only text shaped like a number is offered to the decimal parser, which
+    # is slow on text it rejects.
+    dec = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(DecimalType(38, 6)))
     whole = F.when(dec == F.floor(dec), dec)
-    return whole.try_cast(dtype)
+    return F.coalesce(text.try_cast(dtype), whole.try_cast(dtype))
 
 
 # Duration text such as PT32M15.00S, matched from the start of the text.
