@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 __all__ = [
-    "WHITESPACE",
+    "WHITESPACE_CHARS",
     "strip_ws",
     "is_blank",
     "whole_number",
@@ -27,11 +27,11 @@ __all__ = [
     "ratio_by_one",
     "round_half_up",
     "round_half_even",
+    "exact_mean",
     "percent_label",
 ]
 
 # Characters Python's str.strip() treats as white space.
-WHITESPACE = "\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITESPACE_CHARS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
@@ -262,6 +262,16 @@ def round_half_even(c, digits: int) -> Column:
     return F.rint(_col(c) * scale) / scale
 
 
+def exact_mean(c) -> Column:
+    """Aggregate: the mean of a fractional column summed as a decimal, then read as a double.
+
+    A double sum depends on the order rows are added in, which differs with
+    partitioning; a decimal sum does not, so the mean rounds the same way at
+    every scale.
+    """
+    return F.avg(_col(c).cast(DecimalType(38, 12))).cast("double")
+
+
 def percent_label(made, attempted, digits: int = 1) -> Column:
     """100 * made / attempted rounded half up, 0 when there are no attempts."""
     return F.when(_col(attempted) > 0, round_half_up(F.lit(100.0) * _col(made) / _col(attempted), digits)).otherwise(F.lit(0.0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopflow.functions import ratio_or_zero, round_half_even
+from hoopflow.functions import exact_mean, ratio_or_zero, round_half_even
 
 SIDE_PREFIXES = (("home", "homeTeam_"), ("away", "awayTeam_"))
 
@@ -103,7 +103,7 @@ def player_performance(flat_players: DataFrame, min_minutes: float | None = None
     for n, c in partial:
         aggs += [round_half_even(F.avg(c), 2).alias(f"{n}_mean"), F.sum(c).cast("bigint").alias(f"{n}_sum")]
     for n, c in pct:
-        aggs.append(round_half_even(F.avg(c), 2).alias(f"{n}_mean"))
+        aggs.append(round_half_even(exact_mean(c), 2).alias(f"{n}_mean"))
     return rows.groupBy("name", "teamId").agg(*aggs)
 
 
@@ -170,9 +170,9 @@ SELECT name, sides_team.teamId AS teamId, count(*) AS games,
   round_even(avg(steals) * 100, 0) / 100 AS stl_mean, sum(steals)::BIGINT AS stl_sum,
   round_even(avg(blocks) * 100, 0) / 100 AS blk_mean, sum(blocks)::BIGINT AS blk_sum,
   round_even(avg(turnovers) * 100, 0) / 100 AS tov_mean, sum(turnovers)::BIGINT AS tov_sum,
-  round_even(avg(fieldGoalsPercentage) * 100, 0) / 100 AS fg_pct_mean,
-  round_even(avg(threePointersPercentage) * 100, 0) / 100 AS fg3_pct_mean,
-  round_even(avg(freeThrowsPercentage) * 100, 0) / 100 AS ft_pct_mean
+  round_even(avg(fieldGoalsPercentage::DECIMAL(38, 12))::DOUBLE * 100, 0) / 100 AS fg_pct_mean,
+  round_even(avg(threePointersPercentage::DECIMAL(38, 12))::DOUBLE * 100, 0) / 100 AS fg3_pct_mean,
+  round_even(avg(freeThrowsPercentage::DECIMAL(38, 12))::DOUBLE * 100, 0) / 100 AS ft_pct_mean
 FROM (
   SELECT t.teamId, t.p.name AS name, unnest(t.p.statistics) FROM (
     SELECT homeTeam_teamId AS teamId, unnest(homeTeam_players) AS p FROM box_scores
