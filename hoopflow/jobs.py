@@ -375,7 +375,7 @@ def backfill_scores(spark, feed_dir):
         F.col("homeTeam_score").try_cast("smallint").alias("home_points"),
         F.col("awayTeam_score").try_cast("smallint").alias("away_points"),
     )
-    return fill_scores(g, silver_team_totals(L.box_scores))
+    return fill_scores(g, L.gameteamtotals)
 
 
 def backfill_positions(spark, feed_dir):

@@ -118,7 +118,7 @@ class Layers:
 
     @cached_property
     def games(self) -> DataFrame:
-        return silver.silver_games(self.schedule, self.box_scores, self.venues)
+        return silver.silver_games(self.schedule, self.box_scores, self.venues, self.gameteamtotals)
 
     @cached_property
     def gameteamtotals(self) -> DataFrame:

@@ -142,8 +142,14 @@ def backfill_scores(games: DataFrame, team_totals: DataFrame) -> DataFrame:
     )
 
 
-def silver_games(schedule: DataFrame, box_scores: DataFrame, venues: DataFrame) -> DataFrame:
-    """Typed game table: one row per valid game with tip-off, venue, type, status and scores."""
+def silver_games(
+    schedule: DataFrame, box_scores: DataFrame, venues: DataFrame, team_totals: DataFrame | None = None
+) -> DataFrame:
+    """Typed game table: one row per valid game with tip-off, venue, type, status and scores.
+
+    `team_totals` (the silver team totals of `box_scores`) is built here when
+    not given; passing the one already built keeps a single plan for both.
+    """
     g = valid_games(schedule)
     venue_by_name = venues.groupBy(F.col("venue_name").alias("_arena")).agg(F.min("venue_id").alias("venue_id"))
     season = col_or(g, "season", "int", DEFAULT_SEASON)
@@ -162,7 +168,8 @@ def silver_games(schedule: DataFrame, box_scores: DataFrame, venues: DataFrame)
         status.cast("tinyint").alias("status_code"),
     )
     with_venue = base.join(venue_by_name, "_arena", "left")
-    scored = backfill_scores(with_venue, silver_team_totals(box_scores))
+    totals = team_totals if team_totals is not None else silver_team_totals(box_scores)
+    scored = backfill_scores(with_venue, totals)
     return scored.select(
         "game_id",
         "season",

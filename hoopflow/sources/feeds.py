@@ -9,6 +9,7 @@ a key "in file order".
 from __future__ import annotations
 
 import os
+import weakref
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,23 @@ def read_feed(spark: SparkSession, folder: str, name: str, file_order: bool = Fa
     return with_file_order(df) if file_order else df
 
 
+# Column names per DataFrame object. PySpark fetches the schema from the JVM
+# on every `columns` call; feeds with nested documents have large schemas and
+# the builders ask about many optional columns.
+_COLUMN_NAMES: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def column_names(df: DataFrame) -> frozenset:
+    """The top-level column names of `df`, fetched once per DataFrame object."""
+    names = _COLUMN_NAMES.get(df)
+    if names is None:
+        names = frozenset(df.columns)
+        _COLUMN_NAMES[df] = names
+    return names
+
+
 def has(df: DataFrame, name: str) -> bool:
-    return name in df.columns
+    return name in column_names(df)
 
 
 def col_or(df: DataFrame, name: str, dtype: DataType | str, default=None) -> Column:
@@ -49,4 +65,4 @@ def first_present(df: DataFrame, names, dtype: DataType | str, default=None) ->
     return F.lit(default).cast(dtype)
 
 
-__all__ = ["FEEDS", "FILE_ORDER", "feed_path", "read_feed", "has", "col_or", "first_present"]
+__all__ = ["FEEDS", "FILE_ORDER", "feed_path", "read_feed", "column_names", "has", "col_or", "first_present"]
