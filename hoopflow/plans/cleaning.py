@@ -249,3 +249,10 @@ FROM (SELECT playerId, seasonExperience,
 FIRST_NON_NULL_SQL = """
 SELECT playerId, coalesce(TEAM_ABBREVIATION, TEAM_TRICODE, 'FA') AS team_abbreviation FROM rosters
 """
+
+# Play-by-play rows with a usable game id and event number, for `drop_invalid_keys`.
+DROP_INVALID_KEYS_SQL = """
+SELECT game_id, actionNumber, gameId, description
+FROM (SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM play_events)
+WHERE game_id IS NOT NULL AND game_id <> 0 AND actionNumber IS NOT NULL AND actionNumber <> 0
+"""

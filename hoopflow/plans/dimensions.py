@@ -259,3 +259,17 @@ FROM (
   UNION SELECT unnest(['None', 'High School', 'International'])
 )
 """
+
+DIM_VENUES_SQL = """
+SELECT CAST(('0x' || substr(md5(arenaName || '_' || arenaState || '_' || arenaCity), 1, 8))::UBIGINT % 1000000 AS INTEGER)
+         AS venue_id,
+       arenaName AS venue_name, arenaState AS venue_state, arenaCity AS venue_city
+FROM (SELECT DISTINCT arenaName, arenaState, arenaCity FROM schedule
+      WHERE arenaName IS NOT NULL AND arenaState IS NOT NULL AND arenaCity IS NOT NULL)
+"""
+
+DIM_DRAFT_PICKS_SQL = """
+SELECT DISTINCT CAST(draftYear * 1000 + coalesce(draftNumber, 999) AS INTEGER) AS draftpick_id, playerId AS player_id,
+       draftYear::SMALLINT AS draft_year, draftRound::TINYINT AS draft_round, draftNumber::SMALLINT AS draft_number
+FROM rosters WHERE draftYear > 0
+"""

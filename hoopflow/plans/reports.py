@@ -59,7 +59,7 @@ def filter_team(schedule: DataFrame, team: str | int = FOCUS_TEAM_ABBREVIATION)
         if f"{side}teamId" in schedule.columns and text.lstrip("-").isdigit():
             conds.append(F.col(f"{side}teamId") == int(text))
     if not conds:
-        return schedule
+        return schedule.where(F.lit(False))
     cond = conds[0]
     for c in conds[1:]:
         cond = cond | c
@@ -468,3 +468,26 @@ def game_recap(events: DataFrame, period: int | None = None, scoring_only: bool
         )
     kept = top_n_per_group(head, ["game_id"], order, keep)
     return kept.select("game_id", "event_num", "period", "pc_time", "description", "home_score", "away_score")
+
+
+# Cross-checks stated over the raw feeds (DuckDB SQL).
+# Player-line sums per game side of single-document games, for `box_score_totals`.
+BOX_SCORE_TOTALS_SQL = """
+WITH docs AS (SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores),
+one AS (SELECT * FROM docs WHERE game_id > 0
+        AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)),
+lines AS (
+  SELECT game_id, homeTeam_teamId AS team_id, unnest(homeTeam_players) AS p FROM one WHERE homeTeam_teamId IS NOT NULL
+  UNION ALL
+  SELECT game_id, awayTeam_teamId, unnest(awayTeam_players) FROM one WHERE awayTeam_teamId IS NOT NULL
+)
+SELECT game_id, team_id, sum(p.statistics.points)::BIGINT AS pts, sum(p.statistics.reboundsTotal)::BIGINT AS reb,
+       sum(p.statistics.assists)::BIGINT AS ast, sum(p.statistics.turnovers)::BIGINT AS tov
+FROM lines GROUP BY game_id, team_id
+"""
+
+# The focus team's schedule rows by exact tricode on either side, for `filter_team`.
+FILTER_TEAM_SQL = """
+SELECT gameId, homeTeam_teamTricode, awayTeam_teamTricode FROM schedule
+WHERE homeTeam_teamTricode = 'HBL' OR awayTeam_teamTricode = 'HBL'
+"""

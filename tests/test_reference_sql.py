@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hoopflow import jobs
-from hoopflow.plans import cleaning, dimensions, documents, gold, quality, silver
+from hoopflow.plans import cleaning, dimensions, documents, gold, quality, reports, silver
 from tests.oracle import data_dir, mismatch
 
 CASES = [
@@ -29,6 +29,11 @@ CASES = [
     ("check_primary_key", jobs.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL),
     ("check_foreign_key", jobs.check_foreign_key, quality.CHECK_FOREIGN_KEY_SQL),
     ("silver_team_totals", jobs.silver_team_totals_job, silver.SILVER_TEAM_TOTALS_SQL),
+    ("dim_venues", jobs.dim_venues, dimensions.DIM_VENUES_SQL),
+    ("dim_draft_picks", jobs.dim_draft_picks, dimensions.DIM_DRAFT_PICKS_SQL),
+    ("box_score_totals", jobs.box_score_totals, reports.BOX_SCORE_TOTALS_SQL),
+    ("filter_team", jobs.filter_team, reports.FILTER_TEAM_SQL),
+    ("drop_invalid_keys", jobs.drop_invalid_keys, cleaning.DROP_INVALID_KEYS_SQL),
 ]
 
 
