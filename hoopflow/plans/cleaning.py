@@ -256,3 +256,27 @@ SELECT game_id, actionNumber, gameId, description
 FROM (SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM play_events)
 WHERE game_id IS NOT NULL AND game_id <> 0 AND actionNumber IS NOT NULL AND actionNumber <> 0
 """
+
+# Height text to inches by the written forms, for `roster_heights`.
+ROSTER_HEIGHTS_SQL = """
+SELECT playerId, height, TRY_CAST(CASE
+    WHEN regexp_full_match(h, '(\\d+)\\s*(-|''|ft)\\s*(\\d+)\\s*("|in)?')
+      THEN 12 * TRY_CAST(regexp_extract(h, '^(\\d+)', 1) AS INTEGER)
+           + TRY_CAST(regexp_extract(h, '(\\d+)\\s*("|in)?$', 1) AS INTEGER)
+    WHEN regexp_full_match(h, '\\d+') THEN TRY_CAST(h AS INTEGER)
+  END AS SMALLINT) AS height_inches
+FROM (SELECT *, regexp_replace(height, '^\\s+|\\s+$', '', 'g') AS h FROM rosters)
+"""
+
+# Tip-off from gameDateTimeEst read as local time, trailing Z ignored, for `game_times`.
+GAME_TIMES_SQL = """
+SELECT gameId, TRY_CAST(regexp_replace(trim(gameDateTimeEst), 'Z$', '') AS TIMESTAMP) AS game_datetime_est FROM schedule
+"""
+
+# Age on 30 June 2024 from the date part of the birth date text, for `player_ages`.
+PLAYER_AGES_SQL = """
+SELECT playerId, birthdate,
+       CASE WHEN a >= 0 THEN a::TINYINT END AS age
+FROM (SELECT *, trunc(date_diff('day', TRY_CAST(regexp_extract(trim(birthdate), '^(\\d{4}-\\d{2}-\\d{2})($|[T ])', 1) AS DATE),
+                                DATE '2024-06-30') / 365.2422)::INTEGER AS a FROM rosters)
+"""

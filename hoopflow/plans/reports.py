@@ -491,3 +491,34 @@ FILTER_TEAM_SQL = """
 SELECT gameId, homeTeam_teamTricode, awayTeam_teamTricode FROM schedule
 WHERE homeTeam_teamTricode = 'HBL' OR awayTeam_teamTricode = 'HBL'
 """
+
+# Outcomes of games with both scores after box-score backfill, for `game_outcomes`.
+# A game keeps its last schedule listing in file order.
+GAME_OUTCOMES_SQL = """
+WITH sched AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id, row_number() OVER () AS rn FROM schedule
+), last AS (
+  SELECT game_id, homeTeam_teamId AS home_team_id, awayTeam_teamId AS away_team_id,
+         TRY_CAST(homeTeam_score AS SMALLINT) AS hs, TRY_CAST(awayTeam_score AS SMALLINT) AS aws
+  FROM sched WHERE game_id IS NOT NULL AND game_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY rn DESC) = 1
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), box AS (
+  SELECT game_id,
+         max(CASE WHEN homeTeam_teamId IS NOT NULL THEN homeTeam_statistics_points END) AS bh,
+         max(CASE WHEN awayTeam_teamId IS NOT NULL THEN awayTeam_statistics_points END) AS ba
+  FROM one GROUP BY game_id
+), scored AS (
+  SELECT l.game_id, home_team_id, away_team_id, coalesce(hs, bh)::INT AS hp, coalesce(aws, ba)::INT AS ap
+  FROM last l LEFT JOIN box b USING (game_id)
+)
+SELECT game_id,
+       CASE WHEN hp > ap THEN home_team_id WHEN ap > hp THEN away_team_id END AS winner_team_id,
+       CASE WHEN hp > ap THEN 'home' WHEN ap > hp THEN 'away' ELSE 'tie' END AS winning_side,
+       abs(hp - ap) AS margin, hp + ap AS total_points
+FROM scored WHERE hp IS NOT NULL AND ap IS NOT NULL
+"""

@@ -34,6 +34,10 @@ CASES = [
     ("box_score_totals", jobs.box_score_totals, reports.BOX_SCORE_TOTALS_SQL),
     ("filter_team", jobs.filter_team, reports.FILTER_TEAM_SQL),
     ("drop_invalid_keys", jobs.drop_invalid_keys, cleaning.DROP_INVALID_KEYS_SQL),
+    ("game_outcomes", jobs.game_outcomes, reports.GAME_OUTCOMES_SQL),
+    ("roster_heights", jobs.roster_heights, cleaning.ROSTER_HEIGHTS_SQL),
+    ("game_times", jobs.game_times, cleaning.GAME_TIMES_SQL),
+    ("player_ages", jobs.player_ages, cleaning.PLAYER_AGES_SQL),
 ]
 
 
