@@ -522,3 +522,49 @@ SELECT game_id,
        abs(hp - ap) AS margin, hp + ap AS total_points
 FROM scored WHERE hp IS NOT NULL AND ap IS NOT NULL
 """
+
+# Each team's five latest final games with opponent abbreviation and result,
+# stated over the raw feeds, for `recent_results`. Team-game rows pair the two
+# sides of single-document games; abbreviations take the first non-null
+# sighting by source (home, away, roster), then row order.
+RECENT_RESULTS_SQL = """
+WITH sched AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id, row_number() OVER () AS rn FROM schedule
+), games AS (
+  SELECT game_id, gameStatus AS status_code,
+         TRY_CAST(regexp_replace(trim(gameDateTimeEst), 'Z$', '') AS TIMESTAMP) AS tip
+  FROM sched WHERE game_id IS NOT NULL AND game_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY rn DESC) = 1
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), tt AS (
+  SELECT game_id, homeTeam_teamId AS team_id, true AS is_home, homeTeam_statistics_points::SMALLINT AS pts
+  FROM one WHERE homeTeam_teamId IS NOT NULL
+  UNION ALL
+  SELECT game_id, awayTeam_teamId, false, awayTeam_statistics_points::SMALLINT FROM one WHERE awayTeam_teamId IS NOT NULL
+), tg AS (
+  SELECT tt.*, g.status_code, g.tip, count(*) OVER (PARTITION BY tt.game_id) AS n FROM tt JOIN games g USING (game_id)
+), paired AS (
+  SELECT a.game_id, a.team_id, a.status_code, a.tip, a.pts,
+         CASE WHEN a.n = 2 THEN b.team_id END AS opp_team_id, CASE WHEN a.n = 2 THEN b.pts END AS opp_pts
+  FROM tg a LEFT JOIN tg b ON a.game_id = b.game_id AND a.is_home <> b.is_home AND a.n = 2
+), sightings AS (
+  SELECT homeTeam_teamId AS team_id, 0 AS src, rn, homeTeam_teamTricode AS abbr FROM sched
+  UNION ALL SELECT awayTeam_teamId, 1, rn, awayTeam_teamTricode FROM sched
+  UNION ALL SELECT TEAM_ID, 2, row_number() OVER (), TEAM_ABBREVIATION FROM rosters
+), names AS (
+  SELECT team_id, coalesce(arg_min(abbr, src * 1000000000 + rn) FILTER (WHERE abbr IS NOT NULL), '') AS abbr
+  FROM sightings WHERE team_id IS NOT NULL AND team_id <> 0 GROUP BY team_id
+  UNION ALL SELECT 0, 'FA'
+), ranked AS (
+  SELECT p.*, row_number() OVER (PARTITION BY p.team_id ORDER BY p.tip DESC NULLS LAST, p.game_id DESC) AS rank
+  FROM paired p WHERE p.status_code = 3
+)
+SELECT r.team_id, r.rank::INTEGER AS rank, r.game_id, n.abbr AS opponent, r.pts AS points_for, r.opp_pts AS points_against,
+       CASE WHEN r.pts > r.opp_pts THEN 'W' WHEN r.pts < r.opp_pts THEN 'L' END AS result
+FROM ranked r LEFT JOIN names n ON n.team_id = r.opp_team_id
+WHERE r.rank <= 5
+"""

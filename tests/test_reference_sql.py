@@ -38,6 +38,7 @@ CASES = [
     ("roster_heights", jobs.roster_heights, cleaning.ROSTER_HEIGHTS_SQL),
     ("game_times", jobs.game_times, cleaning.GAME_TIMES_SQL),
     ("player_ages", jobs.player_ages, cleaning.PLAYER_AGES_SQL),
+    ("recent_results", jobs.recent_results, reports.RECENT_RESULTS_SQL),
 ]
 
 
