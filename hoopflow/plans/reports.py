@@ -568,3 +568,54 @@ SELECT r.team_id, r.rank::INTEGER AS rank, r.game_id, n.abbr AS opponent, r.pts
 FROM ranked r LEFT JOIN names n ON n.team_id = r.opp_team_id
 WHERE r.rank <= 5
 """
+
+# Home and away totals of player lines per game and statistic, stated over the
+# raw feeds, for `team_comparison`. Line minutes are read from the duration
+# text and rounded to one decimal as decimals.
+TEAM_COMPARISON_SQL = """
+WITH sched AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id, row_number() OVER () AS rn FROM schedule
+), games AS (
+  SELECT game_id, homeTeam_teamId AS home_team_id, awayTeam_teamId AS away_team_id
+  FROM sched WHERE game_id IS NOT NULL AND game_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY rn DESC) = 1
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), lines AS (
+  SELECT game_id, homeTeam_teamId AS team_id, unnest(homeTeam_players) AS p FROM one WHERE homeTeam_teamId IS NOT NULL
+  UNION ALL
+  SELECT game_id, awayTeam_teamId, unnest(awayTeam_players) FROM one WHERE awayTeam_teamId IS NOT NULL
+), sided AS (
+  SELECT l.game_id,
+         CASE WHEN l.team_id = g.home_team_id THEN 'home' WHEN l.team_id = g.away_team_id THEN 'away' END AS side,
+         p.statistics.points AS pts, p.statistics.reboundsTotal AS reb, p.statistics.assists AS ast,
+         p.statistics.steals AS stl, p.statistics.blocks AS blk, p.statistics.turnovers AS tov,
+         round(CAST(CASE WHEN starts_with(p.statistics.minutes, 'PT') THEN
+           coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 1) AS DOUBLE), 0) * 60
+           + coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 2) AS DOUBLE), 0)
+           + coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 3) AS DOUBLE), 0) / 60
+         END AS DECIMAL(18, 6)), 1) AS minutes
+  FROM lines l JOIN games g USING (game_id)
+), per AS (
+  SELECT game_id, side, coalesce(sum(pts), 0) AS pts, coalesce(sum(reb), 0) AS reb, coalesce(sum(ast), 0) AS ast,
+         coalesce(sum(stl), 0) AS stl, coalesce(sum(blk), 0) AS blk, coalesce(sum(tov), 0) AS tov,
+         coalesce(sum(minutes), 0) AS minutes
+  FROM sided WHERE side IS NOT NULL GROUP BY game_id, side
+), totals AS (
+  SELECT h.game_id, s.statistic,
+         CAST(CASE s.statistic WHEN 'Points' THEN h.pts WHEN 'Rebounds' THEN h.reb WHEN 'Assists' THEN h.ast
+              WHEN 'Steals' THEN h.stl WHEN 'Blocks' THEN h.blk WHEN 'Turnovers' THEN h.tov ELSE h.minutes END AS DOUBLE) AS home_total,
+         CAST(CASE s.statistic WHEN 'Points' THEN a.pts WHEN 'Rebounds' THEN a.reb WHEN 'Assists' THEN a.ast
+              WHEN 'Steals' THEN a.stl WHEN 'Blocks' THEN a.blk WHEN 'Turnovers' THEN a.tov ELSE a.minutes END AS DOUBLE) AS away_total
+  FROM per h JOIN per a ON h.game_id = a.game_id AND h.side = 'home' AND a.side = 'away'
+  CROSS JOIN (SELECT unnest(['Points', 'Rebounds', 'Assists', 'Steals', 'Blocks', 'Turnovers', 'Minutes']) AS statistic) s
+)
+SELECT game_id, statistic, home_total, away_total, round(home_total - away_total, 1) AS difference,
+       CASE WHEN home_total = away_total THEN 'Tie'
+            WHEN (statistic = 'Turnovers' AND home_total < away_total) OR (statistic <> 'Turnovers' AND home_total > away_total)
+              THEN 'Home' ELSE 'Away' END AS leader
+FROM totals
+"""

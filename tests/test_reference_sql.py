@@ -39,6 +39,7 @@ CASES = [
     ("game_times", jobs.game_times, cleaning.GAME_TIMES_SQL),
     ("player_ages", jobs.player_ages, cleaning.PLAYER_AGES_SQL),
     ("recent_results", jobs.recent_results, reports.RECENT_RESULTS_SQL),
+    ("team_comparison", jobs.team_comparison, reports.TEAM_COMPARISON_SQL),
 ]
 
 
