@@ -61,3 +61,32 @@ def test_player_recent_form_matches_brute_force(spark, sf):
     assert (got["games"].values == expected["games"].values).all()
     for c in ("pts_mean", "reb_mean", "ast_mean"):
         pd.testing.assert_series_equal(got[c].astype(float), expected[c].astype(float), check_names=False, rtol=1e-9)
+
+
+def _one_decimal(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return None if x is None or pd.isna(x) else Decimal(repr(float(x))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_stat_leaders_match_brute_force(spark, sf):
+    layers = Layers(spark, data_dir(sf))
+    report = reports.box_score_report(layers.playerboxscore, layers.players, layers.teams)
+    lines = report.select(
+        "game_id", "team_id", "player_id", "minutes", "pts", "reb", "ast", "stl", "blk", "tov", "fg_pct", "fg3_pct", "ft_pct"
+    ).toPandas()
+    for c in ("minutes", "fg_pct", "fg3_pct", "ft_pct"):
+        lines[c] = lines[c].map(_one_decimal)
+    got = reports.stat_leaders(report).toPandas().set_index(["game_id", "team_id", "player_id"]).sort_index()
+    groups = lines.groupby(["game_id", "team_id"])
+    expected = lines.set_index(["game_id", "team_id", "player_id"])[[]].copy()
+    for c in ("minutes", "pts", "reb", "ast", "stl", "blk", "fg_pct", "fg3_pct", "ft_pct"):
+        best = groups[c].transform(lambda s: s.dropna().max() if s.notna().any() else None)
+        expected[f"lead_{c}"] = ((lines[c] == best) & lines[c].notna()).values
+    low = groups["tov"].transform(lambda s: s.dropna().min() if s.notna().any() else None)
+    expected["lead_tov"] = ((lines["tov"] == low) & lines["tov"].notna()).values
+    expected = expected.sort_index()
+    assert list(got.index) == list(expected.index)
+    for c in expected.columns:
+        assert got[c].astype(bool).tolist() == expected[c].astype(bool).tolist(), c
