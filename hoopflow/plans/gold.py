@@ -343,3 +343,51 @@ SELECT player_id, CAST(season AS SMALLINT) AS season, gp,
   round_even(ftm_total / CASE WHEN fta_total = 0 THEN 1 ELSE fta_total END * 100, 0) / 100 AS ft_pct
 FROM agg
 """
+
+# Every game with both teams' names, differential and total, stated over the raw
+# feeds, for `gold_game_summary`. A game keeps its last schedule listing; null
+# scores are filled from single-document box-score points; names take the first
+# non-null sighting by source (home, away, roster), then row order.
+GOLD_GAME_SUMMARY_SQL = """
+WITH sched AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id, row_number() OVER () AS rn FROM schedule
+), last AS (
+  SELECT game_id, season::SMALLINT AS season,
+         TRY_CAST(regexp_replace(trim(gameDateTimeEst), 'Z$', '') AS TIMESTAMP) AS game_datetime_est,
+         CAST(CASE seasonType WHEN 'Pre Season' THEN 0 WHEN 'Preseason' THEN 0 WHEN 'Regular Season' THEN 1
+              WHEN 'All-Star' THEN 2 WHEN 'Playoffs' THEN 3 WHEN 'PlayIn' THEN 3 ELSE 1 END AS TINYINT) AS game_type_id,
+         gameStatus::TINYINT AS status_code, homeTeam_teamId AS home_team_id, awayTeam_teamId AS away_team_id,
+         TRY_CAST(homeTeam_score AS SMALLINT) AS hs, TRY_CAST(awayTeam_score AS SMALLINT) AS aws
+  FROM sched WHERE game_id IS NOT NULL AND game_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY rn DESC) = 1
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), box AS (
+  SELECT game_id,
+         max(CASE WHEN homeTeam_teamId IS NOT NULL THEN homeTeam_statistics_points END) AS bh,
+         max(CASE WHEN awayTeam_teamId IS NOT NULL THEN awayTeam_statistics_points END) AS ba
+  FROM one GROUP BY game_id
+), sightings AS (
+  SELECT homeTeam_teamId AS team_id, 0 AS src, rn, homeTeam_teamName AS team_name, homeTeam_teamTricode AS abbr FROM sched
+  UNION ALL SELECT awayTeam_teamId, 1, rn, awayTeam_teamName, awayTeam_teamTricode FROM sched
+  UNION ALL SELECT TEAM_ID, 2, row_number() OVER (), TEAM_NAME, TEAM_ABBREVIATION FROM rosters
+), names AS (
+  SELECT team_id,
+         coalesce(arg_min(team_name, src * 1000000000 + rn) FILTER (WHERE team_name IS NOT NULL), '') AS team_name,
+         coalesce(arg_min(abbr, src * 1000000000 + rn) FILTER (WHERE abbr IS NOT NULL), '') AS abbr
+  FROM sightings WHERE team_id IS NOT NULL AND team_id <> 0 GROUP BY team_id
+  UNION ALL SELECT 0, 'Free Agents', 'FA'
+), scored AS (
+  SELECT l.*, coalesce(hs, bh)::SMALLINT AS home_points, coalesce(aws, ba)::SMALLINT AS away_points
+  FROM last l LEFT JOIN box b USING (game_id)
+)
+SELECT g.game_id, g.season, g.game_datetime_est, g.game_type_id, g.status_code,
+       g.home_team_id, h.team_name AS home_team_name, h.abbr AS home_team_abbreviation,
+       g.away_team_id, a.team_name AS away_team_name, a.abbr AS away_team_abbreviation,
+       g.home_points, g.away_points,
+       (g.home_points::INT - g.away_points::INT) AS point_differential, (g.home_points::INT + g.away_points::INT) AS total_points
+FROM scored g LEFT JOIN names h ON h.team_id = g.home_team_id LEFT JOIN names a ON a.team_id = g.away_team_id
+"""

@@ -40,6 +40,7 @@ CASES = [
     ("player_ages", jobs.player_ages, cleaning.PLAYER_AGES_SQL),
     ("recent_results", jobs.recent_results, reports.RECENT_RESULTS_SQL),
     ("team_comparison", jobs.team_comparison, reports.TEAM_COMPARISON_SQL),
+    ("gold_game_summary", jobs.gold_game_summary, gold.GOLD_GAME_SUMMARY_SQL),
 ]
 
 
