@@ -391,3 +391,53 @@ SELECT g.game_id, g.season, g.game_datetime_est, g.game_type_id, g.status_code,
        (g.home_points::INT - g.away_points::INT) AS point_differential, (g.home_points::INT + g.away_points::INT) AS total_points
 FROM scored g LEFT JOIN names h ON h.team_id = g.home_team_id LEFT JOIN names a ON a.team_id = g.away_team_id
 """
+
+# One row per game and team side with names and the opponent, stated over the
+# raw feeds, for `gold_team_games`. The opponent is set only when the game has
+# exactly two team rows.
+GOLD_TEAM_GAMES_SQL = """
+WITH sched AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id, row_number() OVER () AS rn FROM schedule
+), games AS (
+  SELECT game_id, season::SMALLINT AS season,
+         TRY_CAST(regexp_replace(trim(gameDateTimeEst), 'Z$', '') AS TIMESTAMP) AS game_datetime_est,
+         CAST(CASE seasonType WHEN 'Pre Season' THEN 0 WHEN 'Preseason' THEN 0 WHEN 'Regular Season' THEN 1
+              WHEN 'All-Star' THEN 2 WHEN 'Playoffs' THEN 3 WHEN 'PlayIn' THEN 3 ELSE 1 END AS TINYINT) AS game_type_id,
+         gameStatus::TINYINT AS status_code
+  FROM sched WHERE game_id IS NOT NULL AND game_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY rn DESC) = 1
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), tt AS (
+  SELECT game_id, homeTeam_teamId AS team_id, true AS is_home, homeTeam_statistics_points::SMALLINT AS pts,
+         homeTeam_statistics_reboundsTotal::SMALLINT AS reb, homeTeam_statistics_assists::SMALLINT AS ast
+  FROM one WHERE homeTeam_teamId IS NOT NULL
+  UNION ALL
+  SELECT game_id, awayTeam_teamId, false, awayTeam_statistics_points::SMALLINT, awayTeam_statistics_reboundsTotal::SMALLINT,
+         awayTeam_statistics_assists::SMALLINT
+  FROM one WHERE awayTeam_teamId IS NOT NULL
+), tg AS (
+  SELECT tt.*, g.season, g.game_datetime_est, g.game_type_id, g.status_code, count(*) OVER (PARTITION BY tt.game_id) AS n
+  FROM tt JOIN games g USING (game_id)
+), sightings AS (
+  SELECT homeTeam_teamId AS team_id, 0 AS src, rn, homeTeam_teamName AS team_name, homeTeam_teamTricode AS abbr FROM sched
+  UNION ALL SELECT awayTeam_teamId, 1, rn, awayTeam_teamName, awayTeam_teamTricode FROM sched
+  UNION ALL SELECT TEAM_ID, 2, row_number() OVER (), TEAM_NAME, TEAM_ABBREVIATION FROM rosters
+), names AS (
+  SELECT team_id,
+         coalesce(arg_min(team_name, src * 1000000000 + rn) FILTER (WHERE team_name IS NOT NULL), '') AS team_name,
+         coalesce(arg_min(abbr, src * 1000000000 + rn) FILTER (WHERE abbr IS NOT NULL), '') AS abbr
+  FROM sightings WHERE team_id IS NOT NULL AND team_id <> 0 GROUP BY team_id
+  UNION ALL SELECT 0, 'Free Agents', 'FA'
+), paired AS (
+  SELECT a.*, CASE WHEN a.n = 2 THEN b.team_id END AS opp_team_id, CASE WHEN a.n = 2 THEN b.pts END AS opp_pts
+  FROM tg a LEFT JOIN tg b ON a.game_id = b.game_id AND a.is_home <> b.is_home AND a.n = 2
+)
+SELECT p.game_id, p.team_id, p.season, p.game_datetime_est, p.game_type_id, p.status_code, p.is_home, p.pts, p.reb, p.ast,
+       t.team_name, t.abbr AS team_abbreviation, p.opp_team_id, o.team_name AS opp_team_name,
+       o.abbr AS opp_team_abbreviation, p.opp_pts
+FROM paired p LEFT JOIN names t ON t.team_id = p.team_id LEFT JOIN names o ON o.team_id = p.opp_team_id
+"""

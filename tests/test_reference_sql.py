@@ -41,6 +41,7 @@ CASES = [
     ("recent_results", jobs.recent_results, reports.RECENT_RESULTS_SQL),
     ("team_comparison", jobs.team_comparison, reports.TEAM_COMPARISON_SQL),
     ("gold_game_summary", jobs.gold_game_summary, gold.GOLD_GAME_SUMMARY_SQL),
+    ("gold_team_games", jobs.gold_team_games, gold.GOLD_TEAM_GAMES_SQL),
 ]
 
 
