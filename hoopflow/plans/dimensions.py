@@ -273,3 +273,28 @@ SELECT DISTINCT CAST(draftYear * 1000 + coalesce(draftNumber, 999) AS INTEGER) A
        draftYear::SMALLINT AS draft_year, draftRound::TINYINT AS draft_round, draftNumber::SMALLINT AS draft_number
 FROM rosters WHERE draftYear > 0
 """
+
+# Team table merged from schedule sides and roster team copies: first non-null
+# attribute by source (home, away, roster), then row order; plus team 0.
+DIM_TEAMS_SQL = """
+WITH sched AS (SELECT *, row_number() OVER () AS rn FROM schedule),
+ros AS (SELECT *, row_number() OVER () AS rn FROM rosters),
+sightings AS (
+  SELECT homeTeam_teamId AS team_id, 0 AS src, rn, homeTeam_teamSlug AS slug, homeTeam_teamCity AS city,
+         homeTeam_teamName AS name, homeTeam_teamTricode AS abbr, homeTeam_teamTricode AS tri, NULL::BOOLEAN AS defunct FROM sched
+  UNION ALL
+  SELECT awayTeam_teamId, 1, rn, awayTeam_teamSlug, awayTeam_teamCity, awayTeam_teamName, awayTeam_teamTricode,
+         awayTeam_teamTricode, NULL FROM sched
+  UNION ALL
+  SELECT TEAM_ID, 2, rn, TEAM_SLUG, TEAM_CITY, TEAM_NAME, TEAM_ABBREVIATION, TEAM_TRICODE, IS_DEFUNCT FROM ros
+)
+SELECT team_id,
+       coalesce(arg_min(slug, src * 1000000000 + rn) FILTER (WHERE slug IS NOT NULL), '') AS team_slug,
+       coalesce(arg_min(city, src * 1000000000 + rn) FILTER (WHERE city IS NOT NULL), '') AS team_city,
+       coalesce(arg_min(name, src * 1000000000 + rn) FILTER (WHERE name IS NOT NULL), '') AS team_name,
+       coalesce(arg_min(abbr, src * 1000000000 + rn) FILTER (WHERE abbr IS NOT NULL), '') AS team_abbreviation,
+       coalesce(arg_min(tri, src * 1000000000 + rn) FILTER (WHERE tri IS NOT NULL), '') AS tricode,
+       coalesce(bool_or(defunct), false) AS is_defunct
+FROM sightings WHERE team_id IS NOT NULL AND team_id <> 0 GROUP BY team_id
+UNION ALL SELECT 0, 'free-agents', 'Free', 'Free Agents', 'FA', 'FA', false
+"""

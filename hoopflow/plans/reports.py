@@ -619,3 +619,30 @@ SELECT game_id, statistic, home_total, away_total, round(home_total - away_total
               THEN 'Home' ELSE 'Away' END AS leader
 FROM totals
 """
+
+# Home, away and total games and roster size per team, for `team_counts`.
+# Games keep their last schedule listing; players their last roster listing.
+TEAM_COUNTS_SQL = """
+WITH sched AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id, row_number() OVER () AS rn FROM schedule
+), games AS (
+  SELECT game_id, homeTeam_teamId AS home_team_id, awayTeam_teamId AS away_team_id
+  FROM sched WHERE game_id IS NOT NULL AND game_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY rn DESC) = 1
+), players AS (
+  SELECT playerId, teamId FROM (SELECT *, row_number() OVER () AS rn FROM rosters)
+  QUALIFY row_number() OVER (PARTITION BY playerId ORDER BY rn DESC) = 1
+), teams AS (
+  SELECT DISTINCT team_id FROM (
+    SELECT homeTeam_teamId AS team_id FROM schedule UNION ALL SELECT awayTeam_teamId FROM schedule
+    UNION ALL SELECT TEAM_ID FROM rosters) WHERE team_id IS NOT NULL AND team_id <> 0
+  UNION SELECT 0
+)
+SELECT t.team_id,
+       (SELECT count(*) FROM games g WHERE g.home_team_id = t.team_id) AS home_games,
+       (SELECT count(*) FROM games g WHERE g.away_team_id = t.team_id) AS away_games,
+       (SELECT count(*) FROM games g WHERE g.home_team_id = t.team_id)
+         + (SELECT count(*) FROM games g WHERE g.away_team_id = t.team_id) AS total_games,
+       (SELECT count(*) FROM players p WHERE p.teamId = t.team_id) AS roster_size
+FROM teams t
+"""

@@ -42,6 +42,8 @@ CASES = [
     ("team_comparison", jobs.team_comparison, reports.TEAM_COMPARISON_SQL),
     ("gold_game_summary", jobs.gold_game_summary, gold.GOLD_GAME_SUMMARY_SQL),
     ("gold_team_games", jobs.gold_team_games, gold.GOLD_TEAM_GAMES_SQL),
+    ("dim_teams", jobs.dim_teams, dimensions.DIM_TEAMS_SQL),
+    ("team_counts", jobs.team_counts, reports.TEAM_COUNTS_SQL),
 ]
 
 
