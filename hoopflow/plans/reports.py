@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoopflow.functions import percent_label, round_half_up
 from hoopflow.operators.ordering import top_n_per_group
+from hoopflow.plans.gold import GOLD_GAME_SUMMARY_SQL, GOLD_TEAM_GAMES_SQL, TEAM_STANDINGS_SQL
 
 FOCUS_TEAM_ID = 1600000000
 FOCUS_TEAM_ABBREVIATION = "HBL"
@@ -646,3 +647,37 @@ SELECT t.team_id,
        (SELECT count(*) FROM players p WHERE p.teamId = t.team_id) AS roster_size
 FROM teams t
 """
+
+# Playoff team-game rows (game type 3), for `games_by_type`.
+GAMES_BY_TYPE_SQL = "SELECT * FROM (" + GOLD_TEAM_GAMES_SQL + ") WHERE game_type_id = 3"
+
+# The focus team's team-game rows on both sides, for `team_games`.
+TEAM_GAMES_SQL = (
+    "SELECT game_id, team_id, is_home, pts, opp_pts FROM (" + GOLD_TEAM_GAMES_SQL + ") WHERE team_abbreviation = 'HBL'"
+)
+
+# Regular-season standings with winning percentage to one decimal, for `standings_by_win_pct`.
+STANDINGS_BY_WIN_PCT_SQL = (
+    "SELECT team_id, season, wins, losses,"
+    " CASE WHEN wins + losses > 0 THEN round(100.0 * wins / (wins + losses), 1) END AS win_pct FROM ("
+    + TEAM_STANDINGS_SQL
+    + ")"
+)
+
+# The 100 newest games with status names and matchup labels, for `search_games`.
+SEARCH_GAMES_SQL = (
+    "SELECT game_id, game_datetime_est, away_team_abbreviation || ' @ ' || home_team_abbreviation AS matchup,"
+    " home_points, away_points, s.status_name FROM (" + GOLD_GAME_SUMMARY_SQL + ") g"
+    " LEFT JOIN (SELECT unnest([1, 2, 3, 4, 5]) AS code,"
+    " unnest(['Scheduled', 'In Progress', 'Final', 'Postponed', 'Cancelled']) AS status_name) s ON s.code = g.status_code"
+    " ORDER BY game_datetime_est DESC NULLS LAST, game_id DESC LIMIT 100"
+)
+
+# Status and game type names of every game's codes, for `decode_codes`.
+DECODE_CODES_SQL = (
+    "SELECT game_id, status_code, s.status_name, game_type_id, t.game_type FROM (" + GOLD_GAME_SUMMARY_SQL + ") g"
+    " LEFT JOIN (SELECT unnest([1, 2, 3, 4, 5]) AS code,"
+    " unnest(['Scheduled', 'In Progress', 'Final', 'Postponed', 'Cancelled']) AS status_name) s ON s.code = g.status_code"
+    " LEFT JOIN (SELECT unnest([0, 1, 2, 3]) AS code,"
+    " unnest(['Pre Season', 'Regular Season', 'All-Star', 'Playoffs']) AS game_type) t ON t.code = g.game_type_id"
+)

@@ -44,6 +44,11 @@ CASES = [
     ("gold_team_games", jobs.gold_team_games, gold.GOLD_TEAM_GAMES_SQL),
     ("dim_teams", jobs.dim_teams, dimensions.DIM_TEAMS_SQL),
     ("team_counts", jobs.team_counts, reports.TEAM_COUNTS_SQL),
+    ("games_by_type", jobs.games_by_type, reports.GAMES_BY_TYPE_SQL),
+    ("team_games", jobs.team_games, reports.TEAM_GAMES_SQL),
+    ("standings_by_win_pct", jobs.standings_by_win_pct, reports.STANDINGS_BY_WIN_PCT_SQL),
+    ("search_games", jobs.search_games, reports.SEARCH_GAMES_SQL),
+    ("decode_codes", jobs.decode_codes, reports.DECODE_CODES_SQL),
 ]
 
 
