@@ -428,3 +428,53 @@ SELECT game_id, awayTeam_teamId, false, awayTeam_statistics_points::SMALLINT, aw
        awayTeam_statistics_assists::SMALLINT, awayTeam_statistics_pointsFromTurnovers::SMALLINT
 FROM one WHERE awayTeam_teamId IS NOT NULL
 """
+
+# The typed game table stated over the raw feeds (DuckDB SQL), for
+# `silver_games`: last listing per game in file order, venue by the lowest
+# arena hash of the same name, scores filled side by side from
+# single-document box-score points.
+_GAMES_SQL = """
+WITH sched AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id, row_number() OVER () AS rn FROM schedule
+), last AS (
+  SELECT * FROM sched WHERE game_id IS NOT NULL AND game_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY rn DESC) = 1
+), venues AS (
+  SELECT arenaName AS arena,
+         min(CAST(('0x' || substr(md5(arenaName || '_' || arenaState || '_' || arenaCity), 1, 8))::UBIGINT % 1000000 AS INTEGER))
+           AS venue_id
+  FROM schedule WHERE arenaName IS NOT NULL AND arenaState IS NOT NULL AND arenaCity IS NOT NULL GROUP BY arenaName
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), box AS (
+  SELECT game_id,
+         max(CASE WHEN homeTeam_teamId IS NOT NULL THEN homeTeam_statistics_points END)::SMALLINT AS bh,
+         max(CASE WHEN awayTeam_teamId IS NOT NULL THEN awayTeam_statistics_points END)::SMALLINT AS ba
+  FROM one GROUP BY game_id
+), games AS (
+  SELECT l.game_id, l.season::SMALLINT AS season,
+         TRY_CAST(regexp_replace(trim(l.gameDateTimeEst), 'Z$', '') AS TIMESTAMP) AS game_datetime_est,
+         v.venue_id, l.homeTeam_teamId AS home_team_id, l.awayTeam_teamId AS away_team_id,
+         TRY_CAST(l.homeTeam_score AS SMALLINT) AS hs, TRY_CAST(l.awayTeam_score AS SMALLINT) AS aws, b.bh, b.ba,
+         CAST(CASE l.seasonType WHEN 'Pre Season' THEN 0 WHEN 'Preseason' THEN 0 WHEN 'Regular Season' THEN 1
+              WHEN 'All-Star' THEN 2 WHEN 'Playoffs' THEN 3 WHEN 'PlayIn' THEN 3 ELSE 1 END AS TINYINT) AS game_type_id,
+         l.gameStatus::TINYINT AS status_code
+  FROM last l LEFT JOIN venues v ON v.arena = l.arenaName LEFT JOIN box b ON b.game_id = l.game_id
+)
+"""
+
+SILVER_GAMES_SQL = _GAMES_SQL + """
+SELECT game_id, season, game_datetime_est, venue_id, home_team_id, away_team_id,
+       coalesce(hs, bh) AS home_points, coalesce(aws, ba) AS away_points, game_type_id, status_code
+FROM games
+"""
+
+# Schedule scores filled from box-score points side by side, for `backfill_scores`.
+BACKFILL_SCORES_SQL = _GAMES_SQL + """
+SELECT game_id, coalesce(hs, bh) AS home_points, coalesce(aws, ba) AS away_points,
+       (hs IS NULL AND bh IS NOT NULL) OR (aws IS NULL AND ba IS NOT NULL) AS filled
+FROM games
+"""

@@ -49,6 +49,8 @@ CASES = [
     ("standings_by_win_pct", jobs.standings_by_win_pct, reports.STANDINGS_BY_WIN_PCT_SQL),
     ("search_games", jobs.search_games, reports.SEARCH_GAMES_SQL),
     ("decode_codes", jobs.decode_codes, reports.DECODE_CODES_SQL),
+    ("silver_games", jobs.silver_games, silver.SILVER_GAMES_SQL),
+    ("backfill_scores", jobs.backfill_scores, silver.BACKFILL_SCORES_SQL),
 ]
 
 
