@@ -280,3 +280,39 @@ SELECT playerId, birthdate,
 FROM (SELECT *, trunc(date_diff('day', TRY_CAST(regexp_extract(trim(birthdate), '^(\\d{4}-\\d{2}-\\d{2})($|[T ])', 1) AS DATE),
                                 DATE '2024-06-30') / 365.2422)::INTEGER AS a FROM rosters)
 """
+
+# Roster weight and jersey text as 16- and 8-bit whole numbers, for `coerce_integers`.
+COERCE_INTEGERS_SQL = """
+WITH t AS (
+  SELECT playerId,
+         regexp_replace(CAST(weight AS VARCHAR), '^\\s+|\\s+$', '', 'g') AS w,
+         regexp_replace(CAST(jerseyNum AS VARCHAR), '^\\s+|\\s+$', '', 'g') AS j
+  FROM rosters
+), n AS (
+  SELECT playerId,
+         CASE WHEN regexp_full_match(w, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST(w AS DOUBLE) END AS wd,
+         CASE WHEN regexp_full_match(j, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST(j AS DOUBLE) END AS jd
+  FROM t
+)
+SELECT playerId,
+       CASE WHEN wd = floor(wd) THEN TRY_CAST(wd AS SMALLINT) END AS weight_int,
+       CASE WHEN jd = floor(jd) THEN TRY_CAST(jd AS TINYINT) END AS jersey_int
+FROM n
+"""
+
+# Team statistics of every document side as doubles, for `clean_numeric`. A
+# null becomes 0 only where the lower-cased column name contains pts, reb,
+# ast, stl, blk or min; of these columns only reboundsTotal does.
+CLEAN_NUMERIC_SQL = """
+WITH sides AS (
+  SELECT gameId, 'home' AS side, homeTeam_statistics_points AS points, homeTeam_statistics_reboundsTotal AS reb,
+         homeTeam_statistics_assists AS ast, homeTeam_statistics_steals AS stl, homeTeam_statistics_blocks AS blk,
+         homeTeam_statistics_turnovers AS tov FROM box_scores
+  UNION ALL
+  SELECT gameId, 'away', awayTeam_statistics_points, awayTeam_statistics_reboundsTotal, awayTeam_statistics_assists,
+         awayTeam_statistics_steals, awayTeam_statistics_blocks, awayTeam_statistics_turnovers FROM box_scores
+)
+SELECT gameId, side, points::DOUBLE AS points, coalesce(reb::DOUBLE, 0) AS reboundsTotal, ast::DOUBLE AS assists,
+       stl::DOUBLE AS steals, blk::DOUBLE AS blocks, tov::DOUBLE AS turnovers
+FROM sides
+"""

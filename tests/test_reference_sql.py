@@ -51,6 +51,8 @@ CASES = [
     ("decode_codes", jobs.decode_codes, reports.DECODE_CODES_SQL),
     ("silver_games", jobs.silver_games, silver.SILVER_GAMES_SQL),
     ("backfill_scores", jobs.backfill_scores, silver.BACKFILL_SCORES_SQL),
+    ("coerce_integers", jobs.coerce_integers, cleaning.COERCE_INTEGERS_SQL),
+    ("clean_numeric", jobs.clean_numeric, cleaning.CLEAN_NUMERIC_SQL),
 ]
 
 
