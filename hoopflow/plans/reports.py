@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from hoopflow.functions import percent_label, round_half_up
 from hoopflow.operators.ordering import top_n_per_group
+from hoopflow.plans.dimensions import DIM_TEAMS_SQL
 from hoopflow.plans.gold import GOLD_GAME_SUMMARY_SQL, GOLD_TEAM_GAMES_SQL, TEAM_STANDINGS_SQL
+from hoopflow.plans.silver import SILVER_GAMES_SQL
 
 FOCUS_TEAM_ID = 1600000000
 FOCUS_TEAM_ABBREVIATION = "HBL"
@@ -681,3 +683,44 @@ DECODE_CODES_SQL = (
     " LEFT JOIN (SELECT unnest([0, 1, 2, 3]) AS code,"
     " unnest(['Pre Season', 'Regular Season', 'All-Star', 'Playoffs']) AS game_type) t ON t.code = g.game_type_id"
 )
+
+# Each player's ten latest played games per team with labels, stated over the
+# raw feeds, for `player_game_log`. Results compare the game's backfilled
+# scores from the player's side.
+PLAYER_GAME_LOG_SQL = (
+    "WITH sg AS (" + SILVER_GAMES_SQL + "), teams AS (" + DIM_TEAMS_SQL + ")"
+    + """
+, docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), lines AS (
+  SELECT game_id, homeTeam_teamId AS team_id, unnest(homeTeam_players) AS p FROM one WHERE homeTeam_teamId IS NOT NULL
+  UNION ALL
+  SELECT game_id, awayTeam_teamId, unnest(awayTeam_players) FROM one WHERE awayTeam_teamId IS NOT NULL
+), played AS (
+  SELECT game_id, p.personId AS player_id, team_id,
+         CASE WHEN starts_with(p.statistics.minutes, 'PT') THEN
+           coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 1) AS DOUBLE), 0) * 60
+           + coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 2) AS DOUBLE), 0)
+           + coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 3) AS DOUBLE), 0) / 60
+         END AS minutes,
+         p.statistics.points::SMALLINT AS pts, p.statistics.reboundsTotal::SMALLINT AS reb, p.statistics.assists::SMALLINT AS ast
+  FROM lines WHERE p.played = '1'
+), joined AS (
+  SELECT pl.*, sg.game_datetime_est AS tip, coalesce(pl.team_id = sg.home_team_id, false) AS is_home,
+         sg.home_team_id, sg.away_team_id, sg.home_points AS hp, sg.away_points AS ap
+  FROM played pl JOIN sg USING (game_id)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id, team_id ORDER BY tip DESC NULLS LAST, game_id DESC) AS rank FROM joined
+)
+SELECT r.player_id, r.team_id, r.game_id, r.rank::INTEGER AS rank,
+       (CASE WHEN r.is_home THEN 'vs ' ELSE '@ ' END) || t.team_abbreviation AS opponent_label,
+       CASE WHEN (CASE WHEN r.is_home THEN r.hp ELSE r.ap END) > (CASE WHEN r.is_home THEN r.ap ELSE r.hp END) THEN 'W'
+            WHEN (CASE WHEN r.is_home THEN r.hp ELSE r.ap END) < (CASE WHEN r.is_home THEN r.ap ELSE r.hp END) THEN 'L' END AS result,
+       strftime(r.tip, '%m/%d') AS date_label, r.minutes, r.pts, r.reb, r.ast
+FROM ranked r LEFT JOIN teams t ON t.team_id = CASE WHEN r.is_home THEN r.away_team_id ELSE r.home_team_id END
+WHERE r.rank <= 10
+"""
+)

@@ -53,6 +53,7 @@ CASES = [
     ("backfill_scores", jobs.backfill_scores, silver.BACKFILL_SCORES_SQL),
     ("coerce_integers", jobs.coerce_integers, cleaning.COERCE_INTEGERS_SQL),
     ("clean_numeric", jobs.clean_numeric, cleaning.CLEAN_NUMERIC_SQL),
+    ("player_game_log", jobs.player_game_log, reports.PLAYER_GAME_LOG_SQL),
 ]
 
 
