@@ -724,3 +724,10 @@ FROM ranked r LEFT JOIN teams t ON t.team_id = CASE WHEN r.is_home THEN r.away_t
 WHERE r.rank <= 10
 """
 )
+
+# Game count and unrounded means over each player's game log, for `player_recent_form`.
+PLAYER_RECENT_FORM_SQL = (
+    "SELECT player_id, team_id, count(*) AS games, avg(pts) AS pts_mean, avg(reb) AS reb_mean, avg(ast) AS ast_mean FROM ("
+    + PLAYER_GAME_LOG_SQL
+    + ") GROUP BY player_id, team_id"
+)

@@ -54,6 +54,7 @@ CASES = [
     ("coerce_integers", jobs.coerce_integers, cleaning.COERCE_INTEGERS_SQL),
     ("clean_numeric", jobs.clean_numeric, cleaning.CLEAN_NUMERIC_SQL),
     ("player_game_log", jobs.player_game_log, reports.PLAYER_GAME_LOG_SQL),
+    ("player_recent_form", jobs.player_recent_form, reports.PLAYER_RECENT_FORM_SQL),
 ]
 
 
