@@ -731,3 +731,43 @@ PLAYER_RECENT_FORM_SQL = (
     + PLAYER_GAME_LOG_SQL
     + ") GROUP BY player_id, team_id"
 )
+
+# Readable box-score lines of single-document games for players on the roster
+# and known teams, stated over the raw feeds, for `box_score_report`.
+BOX_SCORE_REPORT_SQL = (
+    "WITH teams AS (" + DIM_TEAMS_SQL + ")"
+    + """
+, players AS (
+  SELECT playerId AS player_id, firstName AS first_name, lastName AS last_name
+  FROM (SELECT *, row_number() OVER () AS rn FROM rosters)
+  QUALIFY row_number() OVER (PARTITION BY playerId ORDER BY rn DESC) = 1
+), docs AS (
+  SELECT *, TRY_CAST(trim(gameId) AS BIGINT) AS game_id FROM box_scores
+), one AS (
+  SELECT * FROM docs WHERE game_id > 0
+    AND game_id IN (SELECT game_id FROM docs WHERE game_id > 0 GROUP BY game_id HAVING count(*) = 1)
+), lines AS (
+  SELECT game_id, homeTeam_teamId AS team_id, unnest(homeTeam_players) AS p FROM one WHERE homeTeam_teamId IS NOT NULL
+  UNION ALL
+  SELECT game_id, awayTeam_teamId, unnest(awayTeam_players) FROM one WHERE awayTeam_teamId IS NOT NULL
+), typed AS (
+  SELECT game_id, team_id, p.personId AS player_id, p.starter = '1' AS starter,
+         CASE WHEN starts_with(p.statistics.minutes, 'PT') THEN
+           coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 1) AS DOUBLE), 0) * 60
+           + coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 2) AS DOUBLE), 0)
+           + coalesce(TRY_CAST(regexp_extract(p.statistics.minutes, '^PT(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+(?:\\.\\d+)?)S)?', 3) AS DOUBLE), 0) / 60
+         END AS minutes,
+         p.statistics.points::SMALLINT AS pts, p.statistics.reboundsTotal::SMALLINT AS reb, p.statistics.assists::SMALLINT AS ast,
+         p.statistics.fieldGoalsMade::SMALLINT AS fgm, p.statistics.fieldGoalsAttempted::SMALLINT AS fga,
+         p.statistics.threePointersMade::SMALLINT AS fg3m, p.statistics.threePointersAttempted::SMALLINT AS fg3a,
+         p.statistics.freeThrowsMade::SMALLINT AS ftm, p.statistics.freeThrowsAttempted::SMALLINT AS fta
+  FROM lines
+)
+SELECT l.game_id, l.team_id, l.player_id, pl.first_name || ' ' || pl.last_name AS player_name, l.starter, l.minutes,
+       l.pts, l.reb, l.ast,
+       l.fgm || '/' || l.fga AS fg, CASE WHEN l.fga > 0 THEN round(100.0 * l.fgm / l.fga, 1) ELSE 0.0 END AS fg_pct,
+       l.fg3m || '/' || l.fg3a AS fg3, CASE WHEN l.fg3a > 0 THEN round(100.0 * l.fg3m / l.fg3a, 1) ELSE 0.0 END AS fg3_pct,
+       l.ftm || '/' || l.fta AS ft, CASE WHEN l.fta > 0 THEN round(100.0 * l.ftm / l.fta, 1) ELSE 0.0 END AS ft_pct
+FROM typed l JOIN players pl USING (player_id) JOIN teams t ON t.team_id = l.team_id
+"""
+)

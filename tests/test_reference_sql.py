@@ -55,6 +55,7 @@ CASES = [
     ("clean_numeric", jobs.clean_numeric, cleaning.CLEAN_NUMERIC_SQL),
     ("player_game_log", jobs.player_game_log, reports.PLAYER_GAME_LOG_SQL),
     ("player_recent_form", jobs.player_recent_form, reports.PLAYER_RECENT_FORM_SQL),
+    ("box_score_report", jobs.box_score_report, reports.BOX_SCORE_REPORT_SQL),
 ]
 
 
