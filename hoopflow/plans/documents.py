@@ -181,3 +181,28 @@ FROM (
 ) sides_team
 GROUP BY name, sides_team.teamId
 """
+
+# Two rows per document, one per side, with the raw team statistics, for `flatten_team_stats`.
+FLATTEN_TEAM_STATS_SQL = """
+SELECT gameId, 'home' AS side, homeTeam_teamId AS teamId, homeTeam_statistics_minutes AS minutes,
+       homeTeam_statistics_points AS points, homeTeam_statistics_assists AS assists,
+       homeTeam_statistics_reboundsTotal AS reboundsTotal, homeTeam_statistics_pointsInThePaint AS pointsInThePaint
+FROM box_scores
+UNION ALL
+SELECT gameId, 'away', awayTeam_teamId, awayTeam_statistics_minutes, awayTeam_statistics_points, awayTeam_statistics_assists,
+       awayTeam_statistics_reboundsTotal, awayTeam_statistics_pointsInThePaint
+FROM box_scores
+"""
+
+# One row per listed player record of every document, for `flatten_player_stats`.
+FLATTEN_PLAYER_STATS_SQL = """
+WITH recs AS (
+  SELECT gameId, 'home' AS side, homeTeam_teamId AS teamId, unnest(homeTeam_players) AS p FROM box_scores
+  UNION ALL
+  SELECT gameId, 'away', awayTeam_teamId, unnest(awayTeam_players) FROM box_scores
+)
+SELECT gameId, side, teamId, p.personId AS personId, p.name AS name, p.starter AS starter, p.played AS played,
+       p.statistics.minutes AS minutes, p.statistics.points AS points, p.statistics.assists AS assists,
+       p.statistics.reboundsTotal AS reboundsTotal, p.statistics.fieldGoalsPercentage AS fieldGoalsPercentage
+FROM recs
+"""

@@ -59,3 +59,11 @@ def single_game_documents(documents: DataFrame) -> DataFrame:
     valid = documents.where(F.col("gameId").isNotNull() & (F.col("gameId") != ""))
     counted = valid.withColumn("_docs", F.count(F.lit(1)).over(Window.partitionBy("gameId")))
     return counted.where(F.col("_docs") == 1).drop("_docs")
+
+
+# Documents of game ids that arrive exactly once, for `scan_game_documents`.
+SCAN_GAME_DOCUMENTS_SQL = """
+SELECT gameId, homeTeam_teamId, awayTeam_teamId, homeTeam_statistics_points, awayTeam_statistics_points FROM box_scores
+WHERE gameId IS NOT NULL AND gameId <> ''
+  AND gameId IN (SELECT gameId FROM box_scores GROUP BY gameId HAVING count(*) = 1)
+"""

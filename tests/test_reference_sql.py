@@ -6,6 +6,7 @@ import pytest
 
 from hoopflow import jobs
 from hoopflow.plans import cleaning, dimensions, documents, gold, quality, reports, silver
+from hoopflow.sources import documents as source_documents
 from tests.oracle import data_dir, mismatch
 
 CASES = [
@@ -56,6 +57,9 @@ CASES = [
     ("player_game_log", jobs.player_game_log, reports.PLAYER_GAME_LOG_SQL),
     ("player_recent_form", jobs.player_recent_form, reports.PLAYER_RECENT_FORM_SQL),
     ("box_score_report", jobs.box_score_report, reports.BOX_SCORE_REPORT_SQL),
+    ("scan_game_documents", jobs.scan_game_documents, source_documents.SCAN_GAME_DOCUMENTS_SQL),
+    ("flatten_team_stats", jobs.flatten_team_stats, documents.FLATTEN_TEAM_STATS_SQL),
+    ("flatten_player_stats", jobs.flatten_player_stats, documents.FLATTEN_PLAYER_STATS_SQL),
 ]
 
 
