@@ -67,3 +67,9 @@ SELECT gameId, homeTeam_teamId, awayTeam_teamId, homeTeam_statistics_points, awa
 WHERE gameId IS NOT NULL AND gameId <> ''
   AND gameId IN (SELECT gameId FROM box_scores GROUP BY gameId HAVING count(*) = 1)
 """
+
+
+# Every play event tagged with the file it came from, for `scan_with_lineage` over the event feed.
+SCAN_WITH_LINEAGE_SQL = """
+SELECT gameId, actionNumber, description, 'play_events.parquet' AS source_file FROM play_events
+"""

@@ -58,6 +58,7 @@ CASES = [
     ("player_recent_form", jobs.player_recent_form, reports.PLAYER_RECENT_FORM_SQL),
     ("box_score_report", jobs.box_score_report, reports.BOX_SCORE_REPORT_SQL),
     ("scan_game_documents", jobs.scan_game_documents, source_documents.SCAN_GAME_DOCUMENTS_SQL),
+    ("scan_with_lineage", jobs.scan_with_lineage, source_documents.SCAN_WITH_LINEAGE_SQL),
     ("flatten_team_stats", jobs.flatten_team_stats, documents.FLATTEN_TEAM_STATS_SQL),
     ("flatten_player_stats", jobs.flatten_player_stats, documents.FLATTEN_PLAYER_STATS_SQL),
 ]
