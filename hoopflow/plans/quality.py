@@ -266,3 +266,21 @@ WHERE gameId IS NOT NULL AND gameId NOT IN (SELECT gameId FROM schedule WHERE ga
   AND (SELECT count(*) FROM schedule) > 0
 GROUP BY gameId
 """
+
+
+# Roster rows with a null in any column and the share of such rows, for `rows_with_nulls` over rosters.
+ROWS_WITH_NULLS_SQL = """
+WITH flagged AS (
+  SELECT *,
+    (playerId IS NULL OR teamId IS NULL OR firstName IS NULL OR lastName IS NULL OR playerSlug IS NULL
+     OR jerseyNum IS NULL OR position IS NULL OR height IS NULL OR weight IS NULL OR birthdate IS NULL
+     OR country IS NULL OR lastAffiliation IS NULL OR rosterStatus IS NULL OR seasonExperience IS NULL
+     OR fromYear IS NULL OR toYear IS NULL OR draftYear IS NULL OR draftRound IS NULL OR draftNumber IS NULL
+     OR isTwoWay IS NULL OR isTenDay IS NULL OR TEAM_ID IS NULL OR TEAM_NAME IS NULL OR TEAM_CITY IS NULL
+     OR TEAM_SLUG IS NULL OR TEAM_TRICODE IS NULL OR TEAM_ABBREVIATION IS NULL OR IS_DEFUNCT IS NULL) AS has_null
+  FROM rosters
+)
+SELECT playerId, teamId, lastName,
+       (SELECT avg(CASE WHEN has_null THEN 1.0 ELSE 0.0 END) FROM flagged) AS null_row_share
+FROM flagged WHERE has_null
+"""

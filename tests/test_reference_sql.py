@@ -29,6 +29,7 @@ CASES = [
     ("dim_affiliations", jobs.dim_affiliations, dimensions.DIM_AFFILIATIONS_SQL),
     ("check_primary_key", jobs.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL),
     ("check_foreign_key", jobs.check_foreign_key, quality.CHECK_FOREIGN_KEY_SQL),
+    ("rows_with_nulls", jobs.rows_with_nulls, quality.ROWS_WITH_NULLS_SQL),
     ("silver_team_totals", jobs.silver_team_totals_job, silver.SILVER_TEAM_TOTALS_SQL),
     ("dim_venues", jobs.dim_venues, dimensions.DIM_VENUES_SQL),
     ("dim_draft_picks", jobs.dim_draft_picks, dimensions.DIM_DRAFT_PICKS_SQL),
