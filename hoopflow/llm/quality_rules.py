@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopflow.llm.tables import WHITE_SPACE, attach, read_table, word_count, written
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
@@ -25,29 +25,21 @@ def _lines() -> Column:
     return F.filter(F.split(_text(), "\n", -1), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
 
 
-def _with_measures(docs: DataFrame) -> DataFrame:
-    """Counts that need no word windows, and the shares that the adaptive thresholds judge."""
-    rows = (
-        docs.withColumn("n_words", word_count(_text()))
-        .withColumn("word_chars", F.length(F.regexp_replace(_text(), WHITE_SPACE, "")).cast("long"))
-        .withColumn("n_symbols", (F.length(_text()) - F.length(F.translate(_text(), SYMBOLS, ""))).cast("long"))
-        .withColumn("_lines", _lines())
-        .withColumn("_n_lines", F.size("_lines"))
-        .withColumn("n_dup_lines", (F.col("_n_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .drop("_lines")
-    )
-    return (
-        rows.withColumn("symbol_share", F.expr("n_symbols / nullif(word_chars, 0)"))
-        .withColumn("word_length", F.expr("word_chars / nullif(n_words, 0)"))
-        .withColumn("dup_line_share", F.expr("n_dup_lines / nullif(_n_lines, 0)"))
-        .drop("_n_lines")
-    )
-
+def _with_counts(docs: DataFrame) -> DataFrame:
+    """Replace `text` by its counts.
 
-def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add n_repeat_words: words covered by word windows that occur at least twice in their text."""
+    n_repeat_words counts the words covered by word windows that occur at least twice in their text.
+    """
     words = F.filter(F.split(_text(), WHITE_SPACE, -1), lambda w: w != "")
-    rows = rows.withColumn("_words", words)
+    rows = docs.withColumn("_lines", _lines()).withColumn("_words", words)
+    rows = (
+        rows.withColumn("n_words", F.size("_words").cast("long"))
+        .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
+        .withColumn("n_symbols", F.regexp_count(_text(), F.lit(SYMBOLS)).cast("long"))
+        .withColumn("n_lines", F.size("_lines").cast("long"))
+        .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
+        .drop("_lines", "text")
+    )
     window = F.xxhash64
     last = F.size("_words") - WINDOW_WORDS + 1
     windows = F.transform(
@@ -73,6 +65,15 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", covered).drop("_windows")
 
 
+def _with_shares(counted: DataFrame) -> DataFrame:
+    """Add the shares that the adaptive thresholds judge."""
+    return (
+        counted.withColumn("symbol_share", F.expr("n_symbols / nullif(word_chars, 0)"))
+        .withColumn("word_length", F.expr("word_chars / nullif(n_words, 0)"))
+        .withColumn("dup_line_share", F.expr("n_dup_lines / nullif(n_lines, 0)"))
+    )
+
+
 def adaptive_thresholds(measured: DataFrame) -> DataFrame:
     """Upper limits of each measure per language and source, from mergeable KLL sketches."""
     sketches = measured.groupBy(F.col("lang").alias("lang_of"), F.col("source").alias("source_of")).agg(
@@ -88,15 +89,18 @@ def adaptive_thresholds(measured: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Add the counts, `base_failed` and `kept` to every row of `docs`.
+    """Every row of `docs` with its text replaced by counts, `base_failed` and `kept`.
+
+    Texts are read once: the counts are written, and thresholds and verdicts come from them.
 
     A document goes when it has too few words, repeats itself too much, or lies far above what is
     usual for its language and source in symbols, word length or repeated lines. Null and
     empty texts have no words and fail; null languages and sources form groups of their own;
     repeated rows are each judged.
     """
-    limits = written(adaptive_thresholds(_with_measures(docs.select("text", "lang", "source"))))
-    rows = attach(_with_repeats(_with_measures(docs)), limits, {"lang": "lang_of", "source": "source_of"}, F.col("doc_id"))
+    measured = _with_shares(written(_with_counts(docs)))
+    limits = written(adaptive_thresholds(measured))
+    rows = attach(measured, limits, {"lang": "lang_of", "source": "source_of"}, F.col("doc_id"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )

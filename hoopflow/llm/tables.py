@@ -56,5 +56,4 @@ def attach(
 
 def word_count(text: Column) -> Column:
     """Number of white-space separated words; null counts as none."""
-    gaps = F.regexp_replace(F.coalesce(text, F.lit("")), "[^\\x20\\x09-\\x0D]+", "w")
-    return F.length(F.regexp_replace(gaps, WHITE_SPACE, "")).cast("long")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
