@@ -25,14 +25,12 @@ def with_file_order(df: DataFrame, name: str = FILE_ORDER) -> DataFrame:
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: str = FILE_ORDER) -> DataFrame:
     """Keep, for each key, the row with the greatest `order` value.
 
-    Runs as one aggregation with `max_by`, which Spark combines map-side
-    before the shuffle, so a key holding a large share of rows costs no more
-    than any other.
+    Columns that the caller drops later are never read, because the rank needs
+    only the keys and the order. Each map task passes on at most one row per key.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
-    return picked.select(*keys, "_row.*")
+    newest = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    ranked = df.withColumn("_rank", F.row_number().over(newest))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def first_non_null_by(value: str | Column, order: Column) -> Column:
