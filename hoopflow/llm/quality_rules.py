@@ -40,16 +40,15 @@ def _with_counts(docs: DataFrame) -> DataFrame:
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
         .drop("_lines", "text")
     )
-    window = F.xxhash64
     last = F.size("_words") - WINDOW_WORDS + 1
-    windows = F.transform(
-        F.sequence(F.lit(1), last),
-        lambda i: F.struct(
-            window(*[F.element_at("_words", i + k) for k in range(WINDOW_WORDS)]).alias("h"), i.alias("i")
-        ),
-    )
+    shifted = [F.slice("_words", first, last).alias(f"w{first}") for first in range(1, WINDOW_WORDS + 1)]
+    hashes = F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
+    rows = rows.withColumn("_hashes", F.when(last >= 1, hashes).otherwise(F.array().cast("array<bigint>"))).drop("_words")
+    # Only texts in which some window occurs twice need their windows sorted.
+    windows = F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
     empty = F.array().cast("array<struct<h:bigint,i:int>>")
-    rows = rows.withColumn("_windows", F.when(last >= 1, F.sort_array(windows)).otherwise(empty)).drop("_words")
+    rows = rows.withColumn("_windows", F.when(repeats, F.sort_array(windows)).otherwise(empty)).drop("_hashes")
     repeated = F.filter(
         "_windows",
         lambda w, j: (w["h"] == F.get("_windows", j - 1)["h"]) | (w["h"] == F.get("_windows", j + 1)["h"]),
