@@ -16,7 +16,6 @@ STRIDE = 4
 # Words compared before and after the start of a hit, and the share of them that must agree.
 BEFORE, AFTER = 8, 16
 AGREEMENT = 0.8
-LEAST_WORDS = 12
 
 
 def _words(text: Column) -> Column:
@@ -25,16 +24,28 @@ def _words(text: Column) -> Column:
 
 def _seeds(texts: DataFrame, id_column: str, step: int) -> DataFrame:
     """One row per text position and mask: the masked hash and the words around the position."""
+    # 64-bit hashes stand for the words: they compare alike and every row stays small.
     words = texts.select(F.col(id_column).alias("id"), _words(F.col("text")).alias("words"))
-    places = words.where(F.size("words") >= SPAN).select(
-        "id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN, F.lit(step))).alias("at")
+    nothing = F.lit(None).cast("bigint")
+    padded = F.concat(
+        F.array_repeat(nothing, BEFORE), F.transform("words", lambda w: F.xxhash64(w)), F.array_repeat(nothing, AFTER)
+    )
+    around = F.transform(
+        F.sequence(F.lit(0), F.size("padded") - BEFORE - AFTER - SPAN, F.lit(step)),
+        lambda at: F.slice("padded", at + 1, BEFORE + AFTER),
+    )
+    # Short texts have no place. The outer form drops them afterwards; the plain one would check each array
+    # for emptiness first and build it twice.
+    places = (
+        words.select("id", padded.alias("padded"))
+        .select("id", F.explode_outer(F.when(F.size("padded") >= BEFORE + AFTER + SPAN, around)).alias("around"))
+        .where("around is not null")
     )
     keys = [
-        F.xxhash64(F.lit(number), *[F.get("words", F.col("at") + k) for k, bit in enumerate(mask) if bit == "1"])
+        F.xxhash64(F.lit(number), *[F.get("around", F.lit(BEFORE + k)) for k, bit in enumerate(mask) if bit == "1"])
         for number, mask in enumerate(MASKS)
     ]
-    around = F.array(*[F.get("words", F.col("at") + k) for k in range(-BEFORE, AFTER)])
-    return places.select("id", around.alias("around"), F.explode(F.array(*keys)).alias("key"))
+    return places.select("id", "around", F.explode(F.array(*keys)).alias("key"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -48,15 +59,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = _seeds(benchmark, "item_id", 1).groupBy(F.col("key").alias("item_key"), F.col("around").alias("item_around"))
     items = written(items.agg(F.min("id").alias("item_id")))
     hits = attach(_seeds(docs, "doc_id", STRIDE), items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
-    places = range(BEFORE + AFTER)
-    agree = sum(F.coalesce((F.get("around", F.lit(k)) == F.get("item_around", F.lit(k))).cast("int"), F.lit(0)) for k in places)
-    compared = sum(F.get("item_around", F.lit(k)).isNotNull().cast("int") for k in places)
-    verified = hits.select("id", "item_id", agree.alias("agree"), compared.alias("compared")).where(
-        (F.col("agree") >= AGREEMENT * F.col("compared"))
-        & (F.col("agree") >= F.least(F.lit(LEAST_WORDS), F.ceil(AGREEMENT * F.col("compared"))))
+    same = F.zip_with("around", "item_around", lambda word, expected: word == expected)
+    rows = hits.select(
+        "id",
+        "item_id",
+        F.size(F.filter(same, lambda agrees: agrees)).alias("agree"),
+        F.size(F.filter("item_around", lambda expected: expected.isNotNull())).alias("compared"),
     )
-    best = F.max(F.struct("agree", (-F.col("item_id")).alias("minus_item")))
-    return verified.groupBy(F.col("id").alias("doc_id")).agg(best.alias("best")).select(
+    needed = F.ceil(AGREEMENT * F.col("compared"))
+    verified = F.col("agree") >= needed
+    # Verified after the join, not in its condition: only hits are compared, and probing stays compiled.
+    best = F.max(F.when(verified, F.struct("agree", (-F.col("item_id")).alias("minus_item"))))
+    return rows.groupBy(F.col("id").alias("doc_id")).agg(best.alias("best")).where("best is not null").select(
         "doc_id", (-F.col("best.minus_item")).alias("item_id"), F.col("best.agree").alias("matched_words")
     )
 
