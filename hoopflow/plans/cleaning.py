@@ -161,10 +161,11 @@ def standardize_columns(table: DataFrame, aliases: dict[str, list[str]] | None =
 
     A field with no present source is null.
     """
-    renamed = table.select(*[F.col(f"`{c}`").alias(snake_case(c)) for c in table.columns])
-    for target, sources in (aliases or {}).items():
-        renamed = renamed.withColumn(target, first_present(table, sources, "string"))
-    return renamed
+    # Sources carry the old names, so they are resolved before anything is renamed.
+    aliased = {to: first_present(table, sources, "string") for to, sources in (aliases or {}).items()}
+    names = [snake_case(c) for c in table.columns]
+    columns = [aliased.get(name, F.col(f"`{c}`")).alias(name) for c, name in zip(table.columns, names)]
+    return table.select(*columns, *[column.alias(to) for to, column in aliased.items() if to not in names])
 
 
 def roster_as_players(rosters: DataFrame) -> DataFrame:

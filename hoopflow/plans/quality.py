@@ -2,11 +2,12 @@
 
 Checks never collect rows to the driver: every finding is a row of a lazy
 DataFrame, and a thin `raise_on_findings` turns a non-empty report into
-one error listing all of it.
+one error that names the written report.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,26 +15,32 @@ from pyspark.sql import functions as F
 
 from hoopflow.operators import profiling
 from hoopflow.operators.keys import duplicate_keys, orphan_keys
+from hoopflow.session import output_dir
 
 
 class ValidationError(RuntimeError):
-    """A validation report had findings; `findings` lists them all."""
+    """A validation report had findings: all are in the table at `report_path`, the first ones in `findings`."""
 
-    def __init__(self, message: str, findings: list):
+    def __init__(self, message: str, findings: list, report_path: str):
         super().__init__(message)
         self.findings = findings
+        self.report_path = report_path
 
 
-def raise_on_findings(report: DataFrame, what: str, limit: int = 1000) -> None:
-    """Fail once, listing the findings, if `report` has any row.
+def raise_on_findings(report: DataFrame, what: str, shown: int = 1000) -> None:
+    """Fail once if `report` has any row.
 
-    Only the first `limit` findings are fetched into the message; the full
-    report stays a DataFrame the caller can write.
+    The whole report is written to shared storage first. The error names that table and the
+    number of findings, and lists up to `shown` of them.
     """
-    rows = report.limit(limit).collect()
-    if rows:
+    path = output_dir(report.sparkSession, "findings", uuid.uuid4().hex)
+    report.write.parquet(path)
+    findings = report.sparkSession.read.schema(report.schema).parquet(path)
+    total = findings.count()
+    if total:
+        rows = findings.limit(shown).collect()
         lines = "\n".join(", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in rows)
-        raise ValidationError(f"{what} failed with {len(rows)}{'+' if len(rows) == limit else ''} findings:\n{lines}", rows)
+        raise ValidationError(f"{what} failed with {total} findings, all written to {path}:\n{lines}", rows, path)
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: ANSI arithmetic, UTC session time, adaptive
 # execution with skew handling and runtime broadcast of small join sides.
 RECOMMENDED_CONF = {
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -21,9 +21,10 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def scan_with_lineage(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> tuple[DataFrame, DataFrame]:
     """Rows of every readable Parquet file matching `pattern`, tagged with `source_file`.
 
-    Columns are aligned by name across files (missing ones are null).
-    Unreadable files are skipped; the second result lists every matching
-    file that contributed no rows, so a skipped file is never silent.
+    Columns are aligned by name across files (missing ones are null). What
+    cannot be read is skipped, and the second result reports it: one row
+    (file_name, rows_expected, rows_read) per file that gave no rows or fewer
+    than its footer promises. Computing the report reads every column once.
     """
     rows = (
         spark.read.option("pathGlobFilter", pattern)
@@ -32,9 +33,14 @@ def scan_with_lineage(spark: SparkSession, folder: str, pattern: str = "*.parque
         .parquet(folder)
     )
     tagged = rows.withColumn("source_file", F.col("_metadata.file_name"))
-    seen = tagged.select(F.col("source_file").alias("file_name")).distinct()
-    skipped = list_files(spark, folder, pattern).join(seen, "file_name", "left_anti")
-    return tagged, skipped
+    by_file = tagged.groupBy(F.col("source_file").alias("file_name"))
+    # Without columns, rows are counted from footers alone; the hash makes Spark read every column.
+    expected = by_file.agg(F.count("*").alias("rows_expected"))
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    read = by_file.agg((F.count_if(content >= 0) + F.count_if(content < 0)).alias("rows_read"))
+    report = list_files(spark, folder, pattern).join(expected, "file_name", "left").join(read, "file_name", "left")
+    counted = report.select("file_name", "rows_expected", F.coalesce("rows_read", F.lit(0)).alias("rows_read"))
+    return tagged, counted.where("rows_expected is null or rows_read < rows_expected")
 
 
 def read_game_documents(spark: SparkSession, folder: str, parquet_glob: str = "*.parquet", json_glob: str | None = "*.json") -> DataFrame:

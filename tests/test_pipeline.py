@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoopflow.functions import whole_number
 from hoopflow.plans import pipeline
 from hoopflow.plans.layers import GOLD_TABLES, SILVER_TABLES
-from hoopflow.plans.quality import ValidationError
+from hoopflow.plans.quality import ValidationError, raise_on_findings
 from tests.oracle import data_dir
 
 FEEDS = ("schedule", "rosters", "box_scores", "play_events")
@@ -54,3 +54,10 @@ def test_silver_layer_stops_listing_every_finding_and_writes_nothing(spark, tmp_
     assert len(err.value.findings) >= 1
     assert all("pbp" in str(f) for f in err.value.findings)
     assert not os.path.exists(os.path.join(out, "silver"))
+
+
+def test_error_names_a_report_with_all_findings(spark):
+    with pytest.raises(ValidationError) as failed:
+        raise_on_findings(spark.range(25), "trial", shown=10)
+    assert "25 findings" in str(failed.value) and len(failed.value.findings) == 10
+    assert spark.read.parquet(failed.value.report_path).count() == 25

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from hoopflow.sources.documents import scan_with_lineage
 
 
@@ -29,3 +32,21 @@ def test_scan_aligns_columns_tags_files_and_reports_unreadable(spark):
         ("g2", 7, None, "events_b.parquet"),
     ]
     assert [r.file_name for r in skipped.collect()] == ["events_c.parquet"]
+
+
+def test_partly_damaged_file_is_reported(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    rows = [(i, f"{i * 7919 % 10007:05d}" * 20) for i in range(3000)]
+    table = pa.table({"id": [r[0] for r in rows], "note": [r[1] for r in rows]})
+    os.makedirs(folder)
+    for name in ("whole.parquet", "damaged.parquet"):
+        pq.write_table(table, os.path.join(folder, name), row_group_size=1500, use_dictionary=False)
+    damaged = os.path.join(folder, "damaged.parquet")
+    chunk = pq.ParquetFile(damaged).metadata.row_group(1).column(1)
+    # Made-up damage: the second row group's text column is overwritten, the footer stays whole.
+    with open(damaged, "r+b") as file:
+        file.seek(chunk.data_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+
+    _, report = scan_with_lineage(spark, folder)
+    assert [tuple(r) for r in report.collect()] == [("damaged.parquet", 3000, 1500)]

@@ -219,3 +219,11 @@ def test_team_dimension_prefers_home_then_away_then_roster(spark):
     assert teams[5].team_name == "Home Name" and teams[5].team_slug == "roster-slug" and teams[5].is_defunct
     assert teams[6].team_name == "x" and teams[6].team_city == ""
     assert teams[0].team_name == "Free Agents"
+
+
+def test_aliased_column_is_found_under_its_old_name(spark):
+    from hoopflow.plans.cleaning import standardize_columns
+
+    rosters = spark.createDataFrame([(1, "G")], "playerId int, POSITION string")
+    row = standardize_columns(rosters, {"position": ["position", "POSITION", "pos"]}).first()
+    assert row.player_id == 1 and row.position == "G"
