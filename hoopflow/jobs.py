@@ -455,8 +455,9 @@ def scan_with_lineage(spark, feed_dir, pattern: str = "play_events*.parquet"):
     return rows
 
 
-def export_box_scores_csv(spark, feed_dir, team_id=None, starters_only: bool = False):
-    folder = _run_dir(spark, "exports", feed_dir, fresh=True)
+def export_box_scores_csv(spark, feed_dir, team_id=None, starters_only: bool = False, folder: str | None = None):
+    """Export box-score lines as CSV to `folder`, replacing it; without one, to a new folder of the shared space."""
+    folder = folder or _run_dir(spark, "exports", feed_dir, fresh=True)
     return pipeline.export_box_scores_csv(_layers(spark, feed_dir), folder, team_id, starters_only)
 
 
