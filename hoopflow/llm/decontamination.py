@@ -13,9 +13,10 @@ SPAN = 8
 # Documents are read at every STRIDE-th word, benchmark items at every word: no shared passage
 # of SPAN + STRIDE - 1 words is missed.
 STRIDE = 4
-# Words compared before and after the start of a hit, and the share of them that must agree.
+# Words compared before and after the start of a hit. Some stretch of at least SHORTEST of them, or a
+# shorter item as a whole, must agree in four of five words: items are also quoted in part.
 BEFORE, AFTER = 8, 16
-AGREEMENT = 0.8
+SHORTEST = 13
 
 
 def _words(text: Column) -> Column:
@@ -48,6 +49,25 @@ def _seeds(texts: DataFrame, id_column: str, step: int) -> DataFrame:
     return places.select("id", "around", F.explode(F.array(*keys)).alias("key"))
 
 
+def _balances(same: Column) -> Column:
+    """Running totals that gain 1 for an agreeing word and lose 4 for another: no loss means four of five agree."""
+    return F.aggregate(
+        same,
+        F.array(F.lit(0)),
+        lambda sums, agrees: F.array_append(sums, F.element_at(sums, -1) + F.when(agrees, 1).otherwise(-4)),
+    )
+
+
+def _some_stretch_agrees(balances: Column) -> Column:
+    shortest = F.least(F.lit(SHORTEST), F.size(balances) - 1)
+
+    def ends_one(total: Column, end: Column) -> Column:
+        starts = F.slice(balances, 1, F.greatest(end - shortest + 1, F.lit(0)))
+        return (end >= shortest) & (total >= F.array_min(starts))
+
+    return F.exists(F.transform(balances, ends_one), lambda agrees: agrees)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that share a passage with a benchmark item: doc_id, item_id, matched_words.
 
@@ -59,15 +79,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = _seeds(benchmark, "item_id", 1).groupBy(F.col("key").alias("item_key"), F.col("around").alias("item_around"))
     items = written(items.agg(F.min("id").alias("item_id")))
     hits = attach(_seeds(docs, "doc_id", STRIDE), items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
-    same = F.zip_with("around", "item_around", lambda word, expected: word == expected)
-    rows = hits.select(
-        "id",
-        "item_id",
-        F.size(F.filter(same, lambda agrees: agrees)).alias("agree"),
-        F.size(F.filter("item_around", lambda expected: expected.isNotNull())).alias("compared"),
-    )
-    needed = F.ceil(AGREEMENT * F.col("compared"))
-    verified = F.col("agree") >= needed
+    # Places before and after the item's own words are left out.
+    pairs = F.filter(F.arrays_zip("around", "item_around"), lambda pair: pair["item_around"].isNotNull())
+    same = F.transform(pairs, lambda pair: F.coalesce(pair["around"] == pair["item_around"], F.lit(False)))
+    rows = hits.select("id", "item_id", same.alias("same"))
+    agree = F.size(F.filter("same", lambda agrees: agrees)).alias("agree")
+    rows = rows.select("id", "item_id", agree, _balances(F.col("same")).alias("balances"))
+    verified = _some_stretch_agrees(F.col("balances"))
     # Verified after the join, not in its condition: only hits are compared, and probing stays compiled.
     best = F.max(F.when(verified, F.struct("agree", (-F.col("item_id")).alias("minus_item"))))
     return rows.groupBy(F.col("id").alias("doc_id")).agg(best.alias("best")).where("best is not null").select(
