@@ -10,9 +10,6 @@ from hoopflow.llm.tables import attach, read_table, written
 # Each mask ignores the word positions marked 0, so any one changed word is ignored by some mask.
 MASKS = ("01110111", "10111011", "11011101", "11101110")
 SPAN = 8
-# Documents are read at every STRIDE-th word, benchmark items at every word: no shared passage
-# of SPAN + STRIDE - 1 words is missed.
-STRIDE = 4
 # Words compared before and after the start of a hit. Some stretch of at least SHORTEST of them, or a
 # shorter item as a whole, must agree in four of five words: items are also quoted in part.
 BEFORE, AFTER = 8, 16
@@ -23,30 +20,30 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), "[^\\p{L}\\p{N}]+", -1), "")
 
 
-def _seeds(texts: DataFrame, id_column: str, step: int) -> DataFrame:
-    """One row per text position and mask: the masked hash and the words around the position."""
+def _seeds(texts: DataFrame, id_column: str) -> DataFrame:
+    """One row per word position and mask: the masked hash and the words around the position."""
     # 64-bit hashes stand for the words: they compare alike and every row stays small.
     words = texts.select(F.col(id_column).alias("id"), _words(F.col("text")).alias("words"))
     nothing = F.lit(None).cast("bigint")
     padded = F.concat(
         F.array_repeat(nothing, BEFORE), F.transform("words", lambda w: F.xxhash64(w)), F.array_repeat(nothing, AFTER)
     )
-    around = F.transform(
-        F.sequence(F.lit(0), F.size("padded") - BEFORE - AFTER - SPAN, F.lit(step)),
-        lambda at: F.slice("padded", at + 1, BEFORE + AFTER),
-    )
     # Short texts have no place. The outer form drops them afterwards; the plain one would check each array
     # for emptiness first and build it twice.
+    last = F.size("padded") - BEFORE - AFTER - SPAN
     places = (
         words.select("id", padded.alias("padded"))
-        .select("id", F.explode_outer(F.when(F.size("padded") >= BEFORE + AFTER + SPAN, around)).alias("around"))
-        .where("around is not null")
+        .select("id", "padded", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+        .where("at is not null")
     )
     keys = [
-        F.xxhash64(F.lit(number), *[F.get("around", F.lit(BEFORE + k)) for k, bit in enumerate(mask) if bit == "1"])
+        F.xxhash64(F.lit(number), *[F.get("padded", F.col("at") + BEFORE + k) for k, bit in enumerate(mask) if bit == "1"])
         for number, mask in enumerate(MASKS)
     ]
-    return places.select("id", "around", F.explode(F.array(*keys)).alias("key"))
+    # The words around a place are cut out only where a broadcast join finds a hit.
+    return places.select("id", "padded", "at", F.explode(F.array(*keys)).alias("key")).select(
+        "id", F.slice("padded", F.col("at") + 1, BEFORE + AFTER).alias("around"), "key"
+    )
 
 
 def _balances(same: Column) -> Column:
@@ -76,9 +73,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with its best matching item (the smallest id on a tie). Null and short texts, on either side,
     match nothing; other columns are ignored.
     """
-    items = _seeds(benchmark, "item_id", 1).groupBy(F.col("key").alias("item_key"), F.col("around").alias("item_around"))
+    items = _seeds(benchmark, "item_id").groupBy(F.col("key").alias("item_key"), F.col("around").alias("item_around"))
     items = written(items.agg(F.min("id").alias("item_id")))
-    hits = attach(_seeds(docs, "doc_id", STRIDE), items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
+    hits = attach(_seeds(docs, "doc_id"), items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
     # Places before and after the item's own words are left out.
     pairs = F.filter(F.arrays_zip("around", "item_around"), lambda pair: pair["item_around"].isNotNull())
     same = F.transform(pairs, lambda pair: F.coalesce(pair["around"] == pair["item_around"], F.lit(False)))
