@@ -69,12 +69,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that share a passage with a benchmark item: doc_id, item_id, matched_words.
 
     Masked hashes of both sides are joined; around each hit the words are compared one by one, and
-    the passage counts when enough of them agree. One row is returned per contaminated document,
-    with its best matching item (the smallest id on a tie). Null and short texts, on either side,
+    the passage counts when enough of them agree. One row is returned per document and item found in
+    it, with the most words that agree around one place. Null and short texts, on either side,
     match nothing; other columns are ignored.
     """
-    items = _seeds(benchmark, "item_id").groupBy(F.col("key").alias("item_key"), F.col("around").alias("item_around"))
-    items = written(items.agg(F.min("id").alias("item_id")))
+    items = written(
+        _seeds(benchmark, "item_id").select(
+            F.col("key").alias("item_key"), F.col("around").alias("item_around"), F.col("id").alias("item_id")
+        ).distinct()
+    )
     hits = attach(_seeds(docs, "doc_id"), items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
     # Places before and after the item's own words are left out.
     pairs = F.filter(F.arrays_zip("around", "item_around"), lambda pair: pair["item_around"].isNotNull())
@@ -84,12 +87,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = rows.select("id", "item_id", agree, _balances(F.col("same")).alias("balances"))
     verified = _some_stretch_agrees(F.col("balances"))
     # Verified after the join, not in its condition: only hits are compared, and probing stays compiled.
-    best = F.max(F.when(verified, F.struct("agree", (-F.col("item_id")).alias("minus_item"))))
-    return rows.groupBy(F.col("id").alias("doc_id")).agg(best.alias("best")).where("best is not null").select(
-        "doc_id", (-F.col("best.minus_item")).alias("item_id"), F.col("best.agree").alias("matched_words")
-    )
+    most = F.max(F.when(verified, F.col("agree"))).alias("matched_words")
+    return rows.groupBy(F.col("id").alias("doc_id"), "item_id").agg(most).where("matched_words is not null")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that contain benchmark passages."""
+    """Documents that contain benchmark passages, with each item found."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
