@@ -25,15 +25,18 @@ BLOCK_TAGS = SECTION_TAGS | frozenset(
     "figcaption body hr address details summary fieldset".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements that never hold article text, and class or id words that name such parts of a page.
+# Elements that never hold article text, and class or id words that name such parts of a page. The words
+# and forms only count while enough text stands outside them: wrappers of whole pages carry them too.
 OUTSIDE_TAGS = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe svg dialog".split()
+    "head title script style noscript template nav footer aside button select textarea iframe svg dialog".split()
 )
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo menu nav navbar navigation breadcrumb "
     "breadcrumbs sidebar footer comment comments reply replies discussion disqus cookie cookies consent notice "
     "newsletter subscribe signup login share sharing social related popup modal widget".split()
 )
+READER_NAMES = frozenset("comment comments reply replies discussion disqus".split())
+LEAST_FREE = 0.2
 LONG_BLOCK = 70
 STOP_DENSITY = 0.2
 LINK_DENSITY = 0.5
@@ -44,7 +47,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, bool, int, frozenset, frozenset]] = []
         self.blocks: list[dict] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -52,15 +55,18 @@ class _Blocks(HTMLParser):
         self.links = 0
         self.article = 0
 
-    def _here(self) -> tuple[str, bool, int]:
-        return self.open[-1] if self.open else ("", False, 0)
+    def _here(self) -> tuple[str, bool, int, frozenset, frozenset]:
+        return self.open[-1] if self.open else ("", False, 0, frozenset(), frozenset())
 
     def finish(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, outside, section = self._here()
+            _, outside, section, names, around = self._here()
             self.blocks.append(
-                {"text": text, "outside": outside, "section": section, "linked": self.linked, "article": self.article > 0}
+                {
+                    "text": text, "outside": outside, "section": section, "linked": self.linked,
+                    "article": self.article > 0, "names": names, "around": around,
+                }
             )
         self.parts, self.linked = [], 0
 
@@ -71,15 +77,20 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
-        _, outside, section = self._here()
-        names = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
+        _, outside, section, names, around = self._here()
+        words = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
         # A header inside an article holds its title; elsewhere it belongs to the site.
         site_header = tag == "header" and not self.article
-        named = tag not in ("html", "body", "article", "main") and not OUTSIDE_NAMES.isdisjoint(names)
+        told = OUTSIDE_NAMES.intersection(words) | ({"form"} if tag == "form" else set())
+        if tag in ("article", "main") and not told:
+            # What an article stands in is kept apart from what stands in the article.
+            names, around = frozenset(), around | names
+        elif told and tag not in ("html", "body", "article", "main"):
+            names = names | told
         if tag in SECTION_TAGS:
             self.sections += 1
             section = self.sections
-        self.open.append((tag, outside or tag in OUTSIDE_TAGS or site_header or named, section))
+        self.open.append((tag, outside or tag in OUTSIDE_TAGS or site_header, section, names, around))
         self.links += tag == "a"
         self.article += tag in ("article", "main")
 
@@ -88,7 +99,7 @@ class _Blocks(HTMLParser):
             self.finish()
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
-                for closed, _, _ in self.open[depth:]:
+                for closed, *_ in self.open[depth:]:
                     self.links -= closed == "a"
                     self.article -= closed in ("article", "main")
                 del self.open[depth:]
@@ -105,8 +116,6 @@ class _Blocks(HTMLParser):
 
 def _first_pass(block: dict) -> bool | None:
     """True for text, False for boilerplate, None when the block alone does not tell."""
-    if block["outside"]:
-        return False
     text = block["text"]
     if block["linked"] > LINK_DENSITY * len(text):
         return None if block["article"] else False
@@ -115,6 +124,36 @@ def _first_pass(block: dict) -> bool | None:
     return True if len(text) >= LONG_BLOCK and (dense or block["article"]) else None
 
 
+def _settle_names(blocks: list[dict], decided: list[bool | None]) -> None:
+    """Mark blocks under telling names as outside, save for names that enclose nearly all text of the page."""
+    texts = [block for block, label in zip(blocks, decided) if label and not block["outside"]]
+
+    def free() -> int:
+        return sum(len(block["text"]) for block in texts if not block["names"] | block["around"])
+
+    def marked(by_readers: bool) -> list[dict]:
+        found = [block for block in texts if block["names"] | block["around"]]
+        return [block for block in found if by_readers or READER_NAMES.isdisjoint(block["names"] | block["around"])]
+
+    while held := marked(by_readers=not free()):
+        if free() >= LEAST_FREE * (free() + sum(len(block["text"]) for block in held)):
+            break
+        if any(block["around"] and not block["names"] for block in held):
+            for block in blocks:
+                block["around"] = frozenset()
+            continue
+        sizes: dict[str, int] = {}
+        for block in held:
+            for name in block["names"] | block["around"]:
+                sizes[name] = sizes.get(name, 0) + len(block["text"])
+        # Readers' remarks come last, then the name over most text goes first.
+        lifted = max(sorted(sizes), key=lambda name: (name not in READER_NAMES, sizes[name]))
+        for block in blocks:
+            block["names"], block["around"] = block["names"] - {lifted}, block["around"] - {lifted}
+    for block in blocks:
+        block["outside"] = block["outside"] or bool(block["names"] | block["around"])
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, parted by an empty line; empty if there is none."""
     parser = _Blocks()
@@ -123,6 +162,8 @@ def main_text(html: str | None) -> str:
     parser.finish()
     blocks = parser.blocks
     decided = [_first_pass(block) for block in blocks]
+    _settle_names(blocks, decided)
+    decided = [False if block["outside"] else label for block, label in zip(blocks, decided)]
 
     # Walking once in each direction finds the nearest decided block of the same section.
     before, after = [None] * len(blocks), [None] * len(blocks)
