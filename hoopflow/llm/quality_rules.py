@@ -74,9 +74,17 @@ def _with_shares(counted: DataFrame) -> DataFrame:
 
 
 def adaptive_thresholds(measured: DataFrame) -> DataFrame:
-    """Upper limits of each measure per language and source, from mergeable KLL sketches."""
-    sketches = measured.groupBy(F.col("lang").alias("lang_of"), F.col("source").alias("source_of")).agg(
-        *[F.kll_sketch_agg_double(F.col(name).cast("double")).alias(name) for name in MARGINS]
+    """Upper limits of each measure per language and source, from mergeable KLL sketches.
+
+    No group's limit exceeds what is usual for its language by more than the measure's margin, so a
+    bad or tiny group cannot raise its own limit. Usual is the lower of two limits: that of the merged
+    sketches, which many small bad sources cannot raise, and the median over the language's sources,
+    which one large bad source cannot raise.
+    """
+    sketches = written(
+        measured.groupBy(F.col("lang").alias("lang_of"), F.col("source").alias("source_of")).agg(
+            *[F.kll_sketch_agg_double(F.col(name).cast("double")).alias(name) for name in MARGINS]
+        )
     )
 
     def limit(name: str) -> Column:
@@ -84,7 +92,25 @@ def adaptive_thresholds(measured: DataFrame) -> DataFrame:
         fence = upper + F.greatest(FENCE * (upper - middle), F.lit(MARGINS[name]))
         return F.when(F.kll_sketch_get_n_double(name) > 0, fence).alias(f"{name}_limit")
 
-    return sketches.select("lang_of", "source_of", *[limit(name) for name in MARGINS])
+    limits = [limit(name) for name in MARGINS]
+    groups = sketches.select("lang_of", "source_of", *limits)
+    merged = sketches.groupBy("lang_of").agg(*[F.kll_merge_agg_double(name).alias(name) for name in MARGINS])
+    medians = groups.groupBy(F.col("lang_of").alias("lang_median")).agg(
+        *[F.percentile_approx(f"{name}_limit", 0.5).alias(f"{name}_median") for name in MARGINS]
+    )
+    usual = merged.select("lang_of", *limits).join(medians, F.col("lang_of").eqNullSafe(F.col("lang_median")))
+    usual = usual.select(
+        F.col("lang_of").alias("lang_usual"),
+        *[(F.least(f"{name}_limit", f"{name}_median") + MARGINS[name]).alias(f"{name}_usual") for name in MARGINS],
+    )
+    return groups.join(usual, F.col("lang_of").eqNullSafe(F.col("lang_usual"))).select(
+        "lang_of",
+        "source_of",
+        *[
+            F.when(F.col(f"{name}_limit").isNotNull(), F.least(f"{name}_limit", f"{name}_usual")).alias(f"{name}_limit")
+            for name in MARGINS
+        ],
+    )
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
