@@ -67,9 +67,16 @@ def _normal_below(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(F.lit(700.0), -(1.5976 * z + 0.070566 * z * z * z))))
 
 
-def _tested(span: Column) -> Column:
+def _decoded(span: Column) -> Column:
+    """The token as digits of its encoding: hex of either case, with or without dashes, has 16 of them."""
+    bare = F.replace(span["value"], F.lit("-"), F.lit(""))
+    is_hex = bare.rlike("^([0-9a-f]+|[0-9A-F]+)$")
+    return F.struct(span.alias("span"), F.when(is_hex, F.lower(bare)).otherwise(span["value"]).alias("digits"))
+
+
+def _tested(decoded: Column) -> Column:
     """Run the battery on one token: its p-value against ordinary wording, and whether its order looks random."""
-    token = span["value"]
+    span, token = decoded["span"], decoded["digits"]
     alphabet = (
         F.when(token.rlike("^[0-9a-f]+$"), F.lit(HEX_DIGITS))
         .when(token.rlike("^[0-9a-z]+$"), F.lit(LOWER_DIGITS))
@@ -103,6 +110,13 @@ def _tested(span: Column) -> Column:
         # Ordinary wording repeats letters: its statistic grows with length by this much per character.
         excess = F.when(k == 16, 0.1 * k - 1).otherwise(0.065 * k - 1)
         p = _normal_below((chi - (k - 1 + excess * n)) / F.sqrt(2 * (k - 1 + 2 * excess * n)))
+        # Ordinary wording keeps its digits together: about one change between letters and digits is usual.
+        # Chernoff's bound gives the probability of so many. It counts for tokens as even as random ones of
+        # their encoding and length, together with the evenness (Fisher's method for two tests).
+        mixed = F.greatest(F.regexp_count(token, F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")).cast("double"), F.lit(1.0))
+        both = F.greatest(p * F.exp(mixed - 1 - mixed * F.log(mixed)), F.lit(1e-300))
+        even = chi <= k - 1 + MAX_Z * F.sqrt(2 * (k - 1) * (n - 1) / n)
+        p = F.when(even, F.least(p, both * (1 - F.log(both)))).otherwise(p)
         runs = 2 * s["high"] * (n - s["high"]) / n + 1
         spread = F.sqrt(F.greatest((runs - 1) * (runs - 2) / (n - 1), F.lit(0.01)))
         mean = s["total"] / n
@@ -120,7 +134,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """Secrets in every whole text: doc_id, `base` spans of known forms and `random` spans of random tokens.
 
     A token is reported as random when its letters are spread more evenly than ordinary wording allows
-    (chi-squared, with a weighted false-discovery control over the document's tokens) and when their
+    (chi-squared, and for even tokens the mixing of letters and digits, with a weighted false-discovery
+    control over the document's tokens) and when their
     order passes the runs and serial-correlation tests. Null and empty texts give empty arrays,
     repeated rows are each scanned and other columns are ignored.
     """
@@ -135,7 +150,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     mixed = _spans(
         F.col("text"), TOKEN, "random", len(FORMS), lambda hit, value: hit.rlike("[0-9]") & hit.rlike("[A-Za-z]")
     )
-    found = rows.select("doc_id", F.array_sort(F.concat(*forms)).alias("base"), mixed.alias("tokens"))
+    found = rows.select("doc_id", F.array_sort(F.concat(*forms)).alias("base"), F.transform(mixed, _decoded).alias("tokens"))
     tested = found.select("doc_id", "base", F.transform("tokens", _tested).alias("tested"))
     ranked = tested.withColumn("ps", F.sort_array(F.transform("tested", lambda t: t["p"])))
     cut = ranked.withColumn(
