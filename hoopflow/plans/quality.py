@@ -102,6 +102,9 @@ DECLARED_FOREIGN_KEYS = [
     ("playerboxscore", "dnp_reason_code", "dnp_reasons", "dnp_reason_code"),
     ("pbp", "game_id", "games", "game_id"),
     ("pbp", "team_id", "teams", "team_id"),
+    ("pbp", "player1_id", "players", "player_id"),
+    ("pbp", "player2_id", "players", "player_id"),
+    ("pbp", "player3_id", "players", "player_id"),
     ("pbp", "event_msg_type", "event_types", "event_msg_type_id"),
     ("pbp", "event_action_type", "event_actions", "event_action_type_id"),
     ("gold_games", "game_id", "games", "game_id"),

@@ -227,3 +227,13 @@ def test_aliased_column_is_found_under_its_old_name(spark):
     rosters = spark.createDataFrame([(1, "G")], "playerId int, POSITION string")
     row = standardize_columns(rosters, {"position": ["position", "POSITION", "pos"]}).first()
     assert row.player_id == 1 and row.position == "G"
+
+
+def test_events_with_unknown_players_are_reported(spark):
+    players = spark.createDataFrame([(1,)], "player_id bigint")
+    ids = "player1_id bigint, player2_id bigint, player3_id bigint"
+    events = spark.createDataFrame([(1, 7, None), (8, 1, 9), (8, None, 1)], ids)
+    found = quality.audit_references({"pbp": events, "players": players}).collect()
+    assert {(r.child_column, r.value, r.occurrences) for r in found} == {
+        ("player1_id", "8", 2), ("player2_id", "7", 1), ("player3_id", "9", 1),
+    }
