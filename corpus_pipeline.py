@@ -12,7 +12,7 @@ from hoopflow.llm.decontamination import find_contamination
 from hoopflow.llm.mixing import mix_sources
 from hoopflow.llm.quality_rules import keep_good_documents
 from hoopflow.llm.sharding import assign_shards
-from hoopflow.llm.simhash import near_duplicate_groups
+from hoopflow.llm.simhash import drop_near_copies
 from hoopflow.llm.tables import read_table, written
 
 
@@ -22,9 +22,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id."""
-    copies = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each near-duplicate group: the one with the smallest doc_id, null ids last."""
+    return drop_near_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

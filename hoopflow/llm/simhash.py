@@ -139,6 +139,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     )
 
 
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """One row of each near-duplicate group: the one with the smallest doc_id, null ids last.
+
+    Groups are formed of texts alone, so different texts with a null or shared doc_id all stay.
+    """
+    # Rows are told apart by a hash of all their columns; only fully equal rows share it.
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    # The key stands in for the id: pandas would round large ids beside nulls.
+    prints = written(fingerprints(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words))
+    ids = keyed.select("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id")).distinct()
+    rows = written(
+        prints.distinct().join(ids, F.col("doc_id") == F.col("_key")).select("fp", F.struct("id", "_key").alias("row"))
+    )
+    classes = written(rows.groupBy("fp").agg(F.min("row").alias("best")).withColumn("node", F.col("fp")))
+    roots = written(smallest_reachable(close_links(classes, radius)))
+    placed = classes.join(roots, "node", "left").select("fp", "best", F.coalesce("root", "node").alias("group"))
+    chosen = placed.groupBy("group").agg(F.min("best").alias("best"))
+    kept = chosen.select(F.col("best._key").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
