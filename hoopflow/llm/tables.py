@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopflow.session import output_dir
@@ -57,3 +57,24 @@ def attach(
 def word_count(text: Column) -> Column:
     """Number of white-space separated words; null counts as none."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
+
+
+def numbered(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """Rows with `pos`, their gapless place from 0 within `group` under `order`, and `n_group`, the group's size.
+
+    Rows are dealt to partitions by range of group and order, so one group holding most rows still
+    spreads over many tasks. The order must tell rows apart unless they are interchangeable.
+    """
+    keys = [F.col(group), *order]
+    dealt = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The id counts rows within a partition; its upper bits are the partition's number.
+    placed = written(dealt.withColumn("_id", F.monotonically_increasing_id()))
+    runs = placed.groupBy(F.col(group).alias("_group"), F.shiftright("_id", 33).alias("_run")).agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_size")
+    )
+    whole = Window.partitionBy("_group")
+    before = F.sum("_size").over(whole.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("_before", F.coalesce(before, F.lit(0))).withColumn("n_group", F.sum("_size").over(whole))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.shiftright("_id", 33) == F.col("_run"))
+    pos = F.col("_id") - F.col("_first") + F.col("_before")
+    return placed.join(runs, same).select(*rows.columns, pos.alias("pos"), "n_group")
