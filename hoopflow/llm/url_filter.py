@@ -136,7 +136,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: tuple[str, ...
     path_length = F.length("rule") - F.length(F.split_part("rule", F.lit("/"), F.lit(1)))
     # Both lists are bounded by the longest rule.
     shapes = rules.agg(F.sort_array(F.collect_set(host_labels)), F.sort_array(F.collect_set(path_length))).first()
-    labels, lengths = (list(shape) or [0] for shape in shapes)
+    labels, lengths = (list(shape) or [1] for shape in shapes)
 
     host, path = split_url(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
