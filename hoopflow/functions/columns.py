@@ -69,7 +69,7 @@ def whole_number(c, dtype: str = "bigint") -> Column:
     text = strip_ws(_col(c).cast("string"))
     # Only text shaped like a number is offered to the decimal parser, which
     # is slow on text it rejects.
-    dec = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(DecimalType(38, 6)))
+    dec = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(DecimalType(38, 18)))
     whole = F.when(dec == F.floor(dec), dec)
     return F.coalesce(text.try_cast(dtype), whole.try_cast(dtype))
 
@@ -93,8 +93,8 @@ def duration_minutes(c) -> Column:
     return F.when(c.startswith("PT"), total).cast("double")
 
 
-# Height forms: 6-10, 6'10", 6' 10", 6 ft 10 in (spacing optional), bare inches.
-HEIGHT_FEET_INCHES = r"^(\d+)\s*(?:-|'|ft)\s*(\d+)\s*(?:\"|in)?$"
+# Height forms: 6-10; 6'10" or 6' 10"; 6 ft 10 in, spacing optional; bare inches.
+HEIGHT_FEET_INCHES = r"^(\d+)(?:-(\d+)|' ?(\d+)\"|\s*ft\s*(\d+)\s*in)$"
 HEIGHT_BARE_INCHES = r"^(\d+)$"
 
 
@@ -102,7 +102,8 @@ def height_inches(c) -> Column:
     """Height text to inches; unreadable text gives null."""
     t = strip_ws(_col(c))
     feet = F.regexp_extract(t, HEIGHT_FEET_INCHES, 1).try_cast("int")
-    inches = F.regexp_extract(t, HEIGHT_FEET_INCHES, 2).try_cast("int")
+    # The inches stand in the group of the form that matched; the others are empty.
+    inches = F.concat(*[F.regexp_extract(t, HEIGHT_FEET_INCHES, i) for i in (2, 3, 4)]).try_cast("int")
     bare = F.regexp_extract(t, HEIGHT_BARE_INCHES, 1).try_cast("int")
     value = F.when(t.rlike(HEIGHT_FEET_INCHES), feet * 12 + inches).when(t.rlike(HEIGHT_BARE_INCHES), bare)
     return value.try_cast("smallint")
@@ -154,14 +155,12 @@ def country_name(c) -> Column:
 # Event subtype spellings folded to one compact form, matched after lower-casing
 # and stripping; every other text passes through unchanged.
 ACTION_SPELLINGS = {
-    # free throws: spaces removed
     "1 of 1": "1of1",
     "1 of 2": "1of2",
     "1 of 3": "1of3",
     "2 of 2": "2of2",
     "2 of 3": "2of3",
     "3 of 3": "3of3",
-    # compound words: spaces and hyphens removed
     "bad pass": "badpass",
     "defensive goaltending": "defensivegoaltending",
     "delay-of-game": "delayofgame",
@@ -172,10 +171,8 @@ ACTION_SPELLINGS = {
     "out-of-bounds": "outofbounds",
     "out of bounds": "outofbounds",
     "shot clock": "shotclock",
-    # violations
-    "8-second violation": "8secviolation",
+    "8-second-violation": "8secviolation",
     "8 second violation": "8secviolation",
-    # shot types
     "jump shot": "jumpshot",
 }
 

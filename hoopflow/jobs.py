@@ -461,16 +461,16 @@ def export_box_scores_csv(spark, feed_dir, team_id=None, starters_only: bool = F
     return pipeline.export_box_scores_csv(_layers(spark, feed_dir), folder, team_id, starters_only)
 
 
-def build_silver_layer(spark, feed_dir):
-    return pipeline.build_silver_layer(_layers(spark, feed_dir), _run_dir(spark, "layers", feed_dir))
+def build_silver_layer(spark, feed_dir, strict: bool = False):
+    return pipeline.build_silver_layer(_layers(spark, feed_dir), _run_dir(spark, "layers", feed_dir), strict=strict)
 
 
-def build_gold_layer(spark, feed_dir):
-    return pipeline.build_gold_layer(_layers(spark, feed_dir), _run_dir(spark, "layers", feed_dir))
+def build_gold_layer(spark, feed_dir, strict: bool = False):
+    return pipeline.build_gold_layer(_layers(spark, feed_dir), _run_dir(spark, "layers", feed_dir), strict)
 
 
-def build_layers(spark, feed_dir):
-    return pipeline.build_layers(spark, feed_dir, _run_dir(spark, "layers", feed_dir))
+def build_layers(spark, feed_dir, strict: bool = False):
+    return pipeline.build_layers(spark, feed_dir, _run_dir(spark, "layers", feed_dir), strict)
 
 
 def publish_tables(spark, feed_dir, mode: str = "replace", database: str | None = None):

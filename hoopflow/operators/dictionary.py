@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+def held_in_plan(codes: DataFrame) -> DataFrame:
+    """A code table as constant rows of the query plan, read once instead of at each use.
+
+    Only for tables whose ids are one or two bytes wide, which bounds them to 32,767 rows.
+    """
+    return codes.sparkSession.createDataFrame(codes.toArrow(), codes.schema)
+
+
 def seed_labels(spark: SparkSession, labels: Sequence[str], name: str = "label") -> DataFrame:
     """A one-column DataFrame of fixed labels."""
     schema = StructType([StructField(name, StringType(), True)])

@@ -1,9 +1,4 @@
-"""Lookups of raw values against small code tables.
-
-Each lookup resolves every distinct raw value once and returns a
-(value, id) table; callers join it back to their facts on the raw value, so
-the per-row cost is one equi-join.
-"""
+"""Substring matches against small code tables, as equi-joins."""
 
 from __future__ import annotations
 
@@ -28,23 +23,3 @@ def label_substrings(dim: DataFrame, label: str, id_name: str) -> DataFrame:
     )
     exploded = dim.where(n > 0).select(F.explode(F.array_distinct(subs)).alias("_sub"), F.col(id_name))
     return exploded.where(F.col("_sub") != "").groupBy("_sub").agg(F.min(id_name).alias(id_name))
-
-
-def lookup_contains(values: DataFrame, value: str, dim: DataFrame, label: str, id_name: str, default: int = 1) -> DataFrame:
-    """Lowest id whose label contains the raw value as a literal substring, ignoring case.
-
-    Null, empty and unmatched values get `default`. Returns one row per
-    distinct raw value (null included).
-    """
-    distinct = values.select(value).distinct()
-    subs = label_substrings(dim, label, id_name)
-    joined = distinct.join(subs, F.lower(F.col(value)) == F.col("_sub"), "left")
-    resolved = F.when(F.col(value).isNull() | (F.col(value) == ""), F.lit(default)).otherwise(F.coalesce(F.col(id_name), F.lit(default)))
-    return joined.select(F.col(value), resolved.cast(dim.schema[id_name].dataType).alias(id_name))
-
-
-def lookup_exact(values: DataFrame, value: str, dim: DataFrame, label: str, id_name: str) -> DataFrame:
-    """Id of the label equal to the raw value (lowest id if a label repeats); miss gives null."""
-    distinct = values.select(value).distinct()
-    ids = dim.groupBy(label).agg(F.min(id_name).alias(id_name))
-    return distinct.join(ids, F.col(value) == F.col(label), "left").select(value, id_name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hoopflow.functions import action_label, country_name, hash_key, strip_ws
 from hoopflow.operators.dictionary import number_labels, seed_labels
@@ -99,6 +99,7 @@ def venue_keys(schedule: DataFrame) -> DataFrame:
 
 
 _TEAM_ATTRS = ["team_slug", "team_city", "team_name", "team_abbreviation", "tricode"]
+_TEAM_TYPES = [("team_id", "bigint"), *[(name, "string") for name in _TEAM_ATTRS], ("is_defunct", "boolean")]
 
 
 def _schedule_sightings(schedule: DataFrame, side: str, priority: int) -> DataFrame:
@@ -143,19 +144,16 @@ def dim_teams(spark: SparkSession, schedule: DataFrame, rosters: DataFrame) -> D
         .unionByName(_roster_sightings(rosters, 2))
         .where(F.col("team_id").isNotNull() & (F.col("team_id") != 0))
     )
+    # The free agents' team is one more sighting, so the result is an aggregate with unique keys and
+    # Spark leaves out joins to it where no team column is used.
+    free = spark.range(1).select(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(FREE_AGENT_TEAM, _TEAM_TYPES)])
+    sightings = sightings.unionByName(free.withColumn("_seen", F.lit(None).cast(sightings.schema["_seen"].dataType)))
     aggs = [
         F.coalesce(F.min(F.when(F.col(a).isNotNull(), F.struct(F.col("_seen"), F.col(a).alias("v"))))["v"], F.lit("")).alias(a)
         for a in _TEAM_ATTRS
     ]
     aggs.append(F.coalesce(F.bool_or(F.col("is_defunct")), F.lit(False)).alias("is_defunct"))
-    teams = sightings.groupBy("team_id").agg(*aggs)
-    schema = StructType(
-        [StructField("team_id", LongType(), False)]
-        + [StructField(a, StringType(), False) for a in _TEAM_ATTRS]
-        + [StructField("is_defunct", BooleanType(), False)]
-    )
-    free = spark.createDataFrame([FREE_AGENT_TEAM], schema)
-    return teams.unionByName(free)
+    return sightings.groupBy("team_id").agg(*aggs)
 
 
 def dim_positions(spark: SparkSession, rosters: DataFrame) -> DataFrame:
@@ -211,16 +209,21 @@ def dim_event_actions(spark: SparkSession, play_events: DataFrame) -> DataFrame:
 
 
 def dim_draft_picks(rosters: DataFrame) -> DataFrame:
-    """Drafted players keyed by draft year * 1000 + pick number (999 for a missing pick)."""
-    drafted = rosters.where(F.col("draftYear") > 0)
-    number = F.coalesce(F.col("draftNumber").cast("bigint"), F.lit(999))
-    return drafted.select(
-        (F.col("draftYear").cast("bigint") * 1000 + number).cast("int").alias("draftpick_id"),
-        F.col("playerId").cast("bigint").alias("player_id"),
-        F.col("draftYear").cast("smallint").alias("draft_year"),
-        F.col("draftRound").cast("tinyint").alias("draft_round"),
-        F.col("draftNumber").cast("smallint").alias("draft_number"),
-    ).distinct()
+    """One row per drafted player, keyed by draft year * 1000 + pick number (999 for a missing pick).
+
+    A player listed with different draft values keeps those of the last listing in file order that has a
+    draft year. `rosters` must carry `_file_order`.
+    """
+    pick = F.max_by(F.struct("draftYear", "draftRound", "draftNumber"), FILE_ORDER)
+    drafted = rosters.where(F.col("draftYear") > 0).groupBy(F.col("playerId").cast("bigint").alias("player_id"))
+    number = F.coalesce(F.col("pick.draftNumber").cast("bigint"), F.lit(999))
+    return drafted.agg(pick.alias("pick")).select(
+        (F.col("pick.draftYear").cast("bigint") * 1000 + number).cast("int").alias("draftpick_id"),
+        "player_id",
+        F.col("pick.draftYear").cast("smallint").alias("draft_year"),
+        F.col("pick.draftRound").cast("tinyint").alias("draft_round"),
+        F.col("pick.draftNumber").cast("smallint").alias("draft_number"),
+    )
 
 
 # Cross-checks stated over the raw feeds (DuckDB SQL).
@@ -269,9 +272,10 @@ FROM (SELECT DISTINCT arenaName, arenaState, arenaCity FROM schedule
 """
 
 DIM_DRAFT_PICKS_SQL = """
-SELECT DISTINCT CAST(draftYear * 1000 + coalesce(draftNumber, 999) AS INTEGER) AS draftpick_id, playerId AS player_id,
+SELECT CAST(draftYear * 1000 + coalesce(draftNumber, 999) AS INTEGER) AS draftpick_id, playerId AS player_id,
        draftYear::SMALLINT AS draft_year, draftRound::TINYINT AS draft_round, draftNumber::SMALLINT AS draft_number
-FROM rosters WHERE draftYear > 0
+FROM (SELECT *, row_number() OVER () AS rn FROM rosters) WHERE draftYear > 0
+QUALIFY row_number() OVER (PARTITION BY playerId ORDER BY rn DESC) = 1
 """
 
 # Team table merged from schedule sides and roster team copies: first non-null

@@ -159,13 +159,14 @@ def gold_player_boxscore(player_boxscore: DataFrame, games: DataFrame, teams: Da
     """
     g = games.select("game_id", "season", "game_datetime_est", "game_type_id", "home_team_id", "away_team_id")
     j = player_boxscore.join(g, "game_id", "left")
-    is_home = F.coalesce(F.col("team_id") == F.col("home_team_id"), F.lit(False))
-    j = j.withColumn("is_home", is_home).withColumn(
+    j = j.withColumn("is_home", F.col("team_id") == F.col("home_team_id")).withColumn(
         "opponent_team_id", F.when(F.col("is_home"), F.col("away_team_id")).otherwise(F.col("home_team_id"))
     )
     j = j.join(_team_names(teams, "", "team_id").drop("team_abbreviation"), "team_id", "left")
     opp = teams.select(F.col("team_id").alias("opponent_team_id"), F.col("team_name").alias("opponent_team_name"))
-    j = j.join(opp, "opponent_team_id", "left").join(F.broadcast(positions), "position_id", "left")
+    # Grouped to unique keys, the codes are not even looked up where no caller uses them.
+    codes = positions.groupBy("position_id").agg(F.min("position_code").alias("position_code"))
+    j = j.join(opp, "opponent_team_id", "left").join(codes, "position_id", "left")
     line_cols = [c for c in player_boxscore.columns if c not in ("game_id", "player_id", "team_id")]
     return j.select(
         "game_id",

@@ -1,7 +1,7 @@
 """The silver and gold layers of one feed folder, built lazily.
 
 `Layers` holds the raw feeds and every table derived from them as lazy
-DataFrames; nothing runs until a caller acts on one. Several tables share
+DataFrames. Only the small dictionaries of labels are read at once, when first used. Several tables share
 inputs (the dimensions feed most facts), and Spark reuses identical
 exchanges within a plan, so building through one `Layers` object costs no
 repeated planning work.
@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopflow.operators.dictionary import held_in_plan
 from hoopflow.plans import dimensions as dims
 from hoopflow.plans import gold, silver
 from hoopflow.sources.feeds import read_feed
@@ -79,23 +80,23 @@ class Layers:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return dims.dim_positions(self.spark, self.rosters)
+        return held_in_plan(dims.dim_positions(self.spark, self.rosters))
 
     @cached_property
     def countries(self) -> DataFrame:
-        return dims.dim_countries(self.rosters)
+        return held_in_plan(dims.dim_countries(self.rosters))
 
     @cached_property
     def affiliationtypes(self) -> DataFrame:
-        return dims.dim_affiliations(self.spark, self.rosters)
+        return held_in_plan(dims.dim_affiliations(self.spark, self.rosters))
 
     @cached_property
     def event_types(self) -> DataFrame:
-        return dims.dim_event_types(self.spark, self.play_events)
+        return held_in_plan(dims.dim_event_types(self.spark, self.play_events))
 
     @cached_property
     def event_actions(self) -> DataFrame:
-        return dims.dim_event_actions(self.spark, self.play_events)
+        return held_in_plan(dims.dim_event_actions(self.spark, self.play_events))
 
     @cached_property
     def gametypes(self) -> DataFrame:
@@ -126,7 +127,9 @@ class Layers:
 
     @cached_property
     def playerboxscore(self) -> DataFrame:
-        return silver.silver_player_boxscore(self.box_scores, self.positions, self.players)
+        return silver.silver_player_boxscore(
+            self.box_scores, self.positions, silver.roster_positions(self.rosters, self.positions)
+        )
 
     @cached_property
     def pbp(self) -> DataFrame:
@@ -160,6 +163,14 @@ class Layers:
         return {name: getattr(self, name) for name in GOLD_TABLES}
 
 
+class LayersFromTables(Layers):
+    """Layers of which some tables are given and take the place of those built from the feeds."""
+
+    def __init__(self, layers: Layers, tables: dict[str, DataFrame]):
+        super().__init__(layers.spark, layers.feed_dir, layers.season)
+        self.__dict__.update(tables)
+
+
 class StoredLayers(Layers):
     """Layers whose silver tables are read back from a written silver folder.
 

@@ -1,14 +1,14 @@
 """Resolving raw roster and box-score labels to dimension ids.
 
-Each lookup resolves the distinct raw values once and returns a
-(value, id) table; callers join it back on the raw value with a null-safe
-equi-join, so the per-row cost is one join against a table bounded by the
-vocabulary.
+The `with_` functions add an id column to any rows by joining small tables
+made from the dimension. Each of these has unique keys, so Spark leaves the
+join out of queries that do not use the id. The `_lookup` functions give the
+same ids per distinct raw value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopflow.operators.lookups import label_substrings
@@ -28,41 +28,52 @@ POSITION_ALIASES = {
 }
 
 
-def _distinct(values: DataFrame, value: str) -> DataFrame:
-    return values.select(F.col(value)).distinct()
+def _joined(rows: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
+    """Left join of a two-column table (unique key, id) on `key`, the id under `name`."""
+    return rows.join(keys.toDF("_key", name), key == F.col("_key"), "left").drop("_key")
 
 
-def _contains_ids(dim: DataFrame, label: str, id_name: str) -> DataFrame:
-    subs = label_substrings(dim, label, id_name)
-    return subs.select(F.col("_sub").alias("_low"), F.col(id_name).alias("_contains_id"))
+def _containing(dim: DataFrame, label: str, id_name: str) -> DataFrame:
+    return label_substrings(dim, label, id_name).select("_sub", id_name)
 
 
-def contains_lookup(values: DataFrame, value: str, dim: DataFrame, label: str, id_name: str, default: int = 1) -> DataFrame:
-    """Per distinct raw value: the lowest id whose label contains it (literal, case ignored).
+def with_contained(
+    rows: DataFrame, value: str, dim: DataFrame, label: str, id_name: str, name: str, default: int = 1
+) -> DataFrame:
+    """Rows with `name`: the lowest id whose label contains the raw value (literal, case ignored).
 
     Null, empty and unmatched values get `default`.
     """
-    d = _distinct(values, value)
-    subs = _contains_ids(dim, label, id_name)
-    j = d.join(subs, F.lower(F.col(value)) == F.col("_low"), "left")
-    blank = F.col(value).isNull() | (F.col(value) == "")
-    resolved = F.when(blank, F.lit(default)).otherwise(F.coalesce(F.col("_contains_id"), F.lit(default)))
-    return j.select(F.col(value), resolved.cast(dim.schema[id_name].dataType).alias(id_name))
+    found = _joined(rows, F.lower(F.col(value)), _containing(dim, label, id_name), "_found")
+    return found.withColumn(name, F.coalesce("_found", F.lit(default)).cast(dim.schema[id_name].dataType)).drop("_found")
+
+
+def with_equal_or_contained(rows: DataFrame, value: str, dim: DataFrame, label: str, id_name: str, name: str) -> DataFrame:
+    """Rows with `name`: the id of the label equal to the raw value, else as `with_contained`."""
+    rows = with_contained(rows, value, dim, label, id_name, name)
+    rows = _joined(rows, F.col(value), dim.groupBy(label).agg(F.min(id_name)), "_exact")
+    return rows.withColumn(name, F.coalesce("_exact", name)).drop("_exact")
+
+
+def with_position(rows: DataFrame, value: str, positions: DataFrame, name: str = "position_id") -> DataFrame:
+    """Rows with `name`, the id of a raw position: exact code, alias, substring (case ignored), else 1."""
+    codes = positions.groupBy("position_code").agg(F.min("position_id"))
+    alias = F.try_element_at(F.create_map(*[F.lit(x) for kv in POSITION_ALIASES.items() for x in kv]), F.col(value))
+    rows = _joined(rows, F.col(value), codes, "_exact")
+    rows = _joined(rows, alias, codes, "_alias")
+    rows = _joined(rows, F.lower(F.col(value)), _containing(positions, "position_code", "position_id"), "_found")
+    resolved = F.when(F.col(value) == "", F.lit(1)).otherwise(F.coalesce("_exact", "_alias", "_found", F.lit(1)))
+    return rows.withColumn(name, resolved.cast("tinyint")).drop("_exact", "_alias", "_found")
+
+
+def contains_lookup(values: DataFrame, value: str, dim: DataFrame, label: str, id_name: str, default: int = 1) -> DataFrame:
+    """(value, id) per distinct raw value, by `with_contained`."""
+    return with_contained(values.select(value).distinct(), value, dim, label, id_name, id_name, default)
 
 
 def position_lookup(values: DataFrame, value: str, positions: DataFrame) -> DataFrame:
-    """Per distinct raw position: exact code, alias, substring (case ignored), else 1."""
-    d = _distinct(values, value)
-    exact = positions.groupBy(F.col("position_code").alias("_code")).agg(F.min("position_id").alias("_exact_id"))
-    alias_map = F.create_map(*[F.lit(x) for kv in POSITION_ALIASES.items() for x in kv])
-    j = d.join(exact, F.col(value) == F.col("_code"), "left").drop("_code")
-    j = j.withColumn("_alias", F.try_element_at(alias_map, F.col(value)))
-    aliased = exact.select(F.col("_code").alias("_alias"), F.col("_exact_id").alias("_alias_id"))
-    j = j.join(aliased, "_alias", "left")
-    j = j.join(_contains_ids(positions, "position_code", "position_id"), F.lower(F.col(value)) == F.col("_low"), "left")
-    blank = F.col(value).isNull() | (F.col(value) == "")
-    resolved = F.when(blank, F.lit(1)).otherwise(F.coalesce("_exact_id", "_alias_id", "_contains_id", F.lit(1)))
-    return j.select(F.col(value), resolved.cast("tinyint").alias("position_id"))
+    """(value, position_id) per distinct raw position, by `with_position`."""
+    return with_position(values.select(value).distinct(), value, positions)
 
 
 def affiliation_lookup(values: DataFrame, value: str, affiliations: DataFrame) -> DataFrame:
@@ -70,34 +81,9 @@ def affiliation_lookup(values: DataFrame, value: str, affiliations: DataFrame) -
 
     Null stays null. Values are not trimmed.
     """
-    d = _distinct(values, value)
-    exact = affiliations.groupBy(F.col("affiliation_type").alias("_label")).agg(F.min("affiliation_id").alias("_exact_id"))
-    folded = affiliations.groupBy(F.lower("affiliation_type").alias("_folded")).agg(F.min("affiliation_id").alias("_folded_id"))
-    none_id = affiliations.where(F.col("affiliation_type") == "None").agg(F.min("affiliation_id"))
-    j = d.join(exact, F.col(value) == F.col("_label"), "left")
-    j = j.join(folded, F.lower(F.col(value)) == F.col("_folded"), "left")
-    j = j.withColumn("_none_id", none_id.scalar())
-    resolved = F.when(F.col(value).isNotNull(), F.coalesce("_exact_id", "_folded_id", "_none_id"))
-    return j.select(F.col(value), resolved.cast("smallint").alias("affiliation_id"))
-
-
-def exact_then_contains(values: DataFrame, value: str, dim: DataFrame, label: str, id_name: str, default: int = 1) -> DataFrame:
-    """Per distinct raw value: the id of the equal label, else the substring lookup."""
-    d = _distinct(values, value)
-    exact = dim.groupBy(F.col(label).alias("_label")).agg(F.min(id_name).alias("_exact_id"))
-    contains = contains_lookup(values, value, dim, label, id_name, default).select(
-        F.col(value).alias("_cv"), F.col(id_name).alias("_contains_id")
-    )
-    j = d.join(exact, F.col(value) == F.col("_label"), "left").join(contains, F.col(value).eqNullSafe(F.col("_cv")), "left")
-    return j.select(F.col(value), F.coalesce("_exact_id", "_contains_id").cast(dim.schema[id_name].dataType).alias(id_name))
-
-
-def attach(facts: DataFrame, value: str, resolved: DataFrame, id_name: str, alias: str | None = None) -> DataFrame:
-    """Join a (value, id) lookup back to the facts on the raw value, nulls matching nulls.
-
-    The lookup has one row per distinct raw value, so the row count of the
-    facts never changes.
-    """
-    r = resolved.select(F.col(value).alias("_lk_value"), F.col(id_name).alias(alias or id_name))
-    joined = facts.join(r, facts[value].eqNullSafe(F.col("_lk_value")), "left")
-    return joined.drop("_lk_value")
+    label, lowest = F.col("affiliation_type"), F.min("affiliation_id")
+    rows = _joined(values.select(value).distinct(), F.col(value), affiliations.groupBy(label).agg(lowest), "_exact")
+    rows = _joined(rows, F.lower(F.col(value)), affiliations.groupBy(F.lower(label)).agg(lowest), "_folded")
+    none_id = affiliations.where(label == "None").agg(lowest)
+    resolved = F.when(F.col(value).isNotNull(), F.coalesce("_exact", "_folded", none_id.scalar()))
+    return rows.select(F.col(value), resolved.cast("smallint").alias("affiliation_id"))

@@ -4,7 +4,7 @@ Each builder takes raw feed DataFrames (and the dimensions it encodes
 against) and returns one lazy typed DataFrame. Repeated listings keep the
 last one in file order through a map-side combined `max_by` aggregation;
 nested box-score documents are unpivoted with `inline`/`explode` inside one
-scan; label lookups resolve distinct values once and join back.
+scan; labels are encoded by joins that Spark leaves out where the id is unused.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from hoopflow.functions import (
     whole_number,
 )
 from hoopflow.operators.ordering import FILE_ORDER, latest_by_key
-from hoopflow.plans.lookups import attach, contains_lookup, exact_then_contains, position_lookup
+from hoopflow.plans.lookups import with_contained, with_equal_or_contained, with_position
 from hoopflow.sources.feeds import col_or, first_present, has
 
 # Team statistic columns of the silver team totals and their raw field names.
@@ -223,16 +223,10 @@ def silver_players(
     )
     p = p.withColumn("weight", F.when(F.col("_weight") > 0, F.col("_weight")))
     p = p.withColumn("seasons_experience", F.when(F.col("_exp") < 0, F.lit(0)).otherwise(F.col("_exp")).try_cast("tinyint"))
-    p = attach(p, "_position", position_lookup(p, "_position", F.broadcast(positions)), "position_id")
-    p = attach(p, "_country", contains_lookup(p, "_country", F.broadcast(countries), "country_name", "country_id"), "country_id")
-    p = attach(
-        p,
-        "_affiliation",
-        exact_then_contains(p, "_affiliation", F.broadcast(affiliations), "affiliation_type", "affiliation_id"),
-        "affiliation_id",
-    )
-    picks = draft_picks.groupBy("player_id").agg(F.min("draftpick_id").alias("draftpick_id"))
-    p = p.join(picks, "player_id", "left")
+    p = with_position(p, "_position", positions)
+    p = with_contained(p, "_country", countries, "country_name", "country_id", "country_id")
+    p = with_equal_or_contained(p, "_affiliation", affiliations, "affiliation_type", "affiliation_id", "affiliation_id")
+    p = p.join(draft_picks.select("player_id", "draftpick_id"), "player_id", "left")
     return p.select(
         "player_id",
         "team_id",
@@ -286,16 +280,22 @@ def _stat_field_names(lines: DataFrame) -> set[str]:
     return set()
 
 
+def roster_positions(rosters: DataFrame, positions: DataFrame) -> DataFrame:
+    """(player_id, position_id) from each player's last roster listing, as in `silver_players`."""
+    latest = rosters.groupBy(F.col("playerId").cast("bigint").alias("player_id")).agg(
+        F.max_by(col_or(rosters, "position", "string"), FILE_ORDER).alias("_position")
+    )
+    return with_position(latest, "_position", positions).select("player_id", "position_id")
+
+
 def backfill_positions(lines: DataFrame, positions: DataFrame, players: DataFrame) -> DataFrame:
     """Add `position_id` to lines carrying raw `_position` and `player_id`.
 
     A non-blank raw position goes through the position lookup; otherwise the
-    player's roster position id; otherwise 1.
+    player's roster position id; otherwise 1. `players` needs only these two columns.
     """
-    own = F.when(~((strip_ws("_position") == "") | F.col("_position").isNull()), F.col("_position"))
-    lines = lines.withColumn("_own_position", own)
-    resolved = position_lookup(lines.where(F.col("_own_position").isNotNull()), "_own_position", F.broadcast(positions))
-    lines = attach(lines, "_own_position", resolved, "position_id", "_own_id")
+    own = F.when(strip_ws("_position") != "", F.col("_position"))
+    lines = with_position(lines.withColumn("_own_position", own), "_own_position", positions, "_own_id")
     roster = players.select("player_id", F.col("position_id").alias("_roster_id"))
     lines = lines.join(roster, "player_id", "left")
     pos = F.when(F.col("_own_position").isNotNull(), F.col("_own_id")).otherwise(F.coalesce("_roster_id", F.lit(1)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopflow.functions import whole_number
 from hoopflow.plans import pipeline
-from hoopflow.plans.layers import GOLD_TABLES, SILVER_TABLES
+from hoopflow.plans.layers import GOLD_TABLES, SILVER_TABLES, Layers, LayersFromTables
 from hoopflow.plans.quality import ValidationError, raise_on_findings
 from tests.oracle import data_dir
 
@@ -45,17 +45,43 @@ def test_full_refresh_writes_every_table_and_reruns_the_same(spark, clean_feeds,
     assert again == first
 
 
-def test_silver_layer_stops_listing_every_finding_and_writes_nothing(spark, tmp_path):
-    from hoopflow.plans.layers import Layers
+def test_rows_of_unscheduled_games_are_set_aside(spark, tmp_path):
+    layers = Layers(spark, data_dir("odd"))
+    out = str(tmp_path / "layers")
+    rows = {r.table_name: r for r in pipeline.build_silver_layer(layers, out).collect()}
+    assert len(rows) == 19
+    games = {r.game_id for r in layers.games.collect()}
+    for name in pipeline.GAME_FACTS:
+        moved = rows[f"quarantine_{name}"]
+        given = [r.game_id for r in getattr(layers, name).collect()]
+        assert rows[name].row_count == sum(game_id in games for game_id in given)
+        assert rows[name].row_count + moved.row_count == len(given)
+        assert moved.written == (moved.row_count > 0)
+    aside = spark.read.parquet(os.path.join(out, "quarantine", "quarantine_pbp"))
+    assert aside.columns == [*layers.pbp.columns, "reason"]
+    assert {r.game_id for r in aside.collect()} & games == set()
+    gold = {r.table_name: r.row_count for r in pipeline.build_gold_layer(layers, out).collect()}
+    assert gold["gold_player_boxscore"] == rows["playerboxscore"].row_count
+
 
+def test_strict_build_stops_listing_every_finding_and_writes_nothing(spark, tmp_path):
     out = str(tmp_path / "layers")
     with pytest.raises(ValidationError) as err:
-        pipeline.build_silver_layer(Layers(spark, data_dir("sf0.001")), out)
-    assert len(err.value.findings) >= 1
-    assert all("pbp" in str(f) for f in err.value.findings)
+        pipeline.build_silver_layer(Layers(spark, data_dir("sf0.001")), out, strict=True)
+    assert any("pbp" in str(f) for f in err.value.findings)
     assert not os.path.exists(os.path.join(out, "silver"))
 
 
+def test_an_empty_table_leaves_no_earlier_rows(spark, clean_feeds, tmp_path):
+    out = str(tmp_path / "layers")
+    layers = Layers(spark, clean_feeds)
+    assert pipeline.build_silver_layer(layers, out).where("table_name = 'pbp'").first().written
+    emptied = LayersFromTables(layers, {"pbp": layers.pbp.limit(0)})
+    row = pipeline.build_silver_layer(emptied, out).where("table_name = 'pbp'").first()
+    assert (row.row_count, row.written) == (0, False)
+    assert spark.read.parquet(os.path.join(out, "silver", "pbp")).isEmpty()
+
+
 def test_error_names_a_report_with_all_findings(spark):
     with pytest.raises(ValidationError) as failed:
         raise_on_findings(spark.range(25), "trial", shown=10)

@@ -22,7 +22,7 @@ from hoopflow.functions import (
 )
 from hoopflow.operators import profiling
 from hoopflow.plans import cleaning, dimensions, gold, quality, silver
-from hoopflow.plans.lookups import contains_lookup, position_lookup
+from hoopflow.plans.lookups import contains_lookup, position_lookup, with_position
 
 
 def one_col(spark, values, ddl="v string"):
@@ -164,9 +164,7 @@ def test_position_lookup_tiers(spark):
 def test_lookups_keep_row_counts(spark):
     positions = spark.createDataFrame([(1, "C"), (2, "G")], "position_id tinyint, position_code string")
     facts = one_col(spark, ["C", "C", None, None, "X"], "position string")
-    from hoopflow.plans.lookups import attach
-
-    out = attach(facts, "position", position_lookup(facts, "position", positions), "position_id")
+    out = with_position(facts, "position", positions)
     assert out.count() == 5
 
 
