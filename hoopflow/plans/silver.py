@@ -9,7 +9,7 @@ scan; labels are encoded by joins that Spark leaves out where the id is unused.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopflow.functions import (
@@ -92,8 +92,9 @@ def valid_games(schedule: DataFrame) -> DataFrame:
 def single_documents(box_scores: DataFrame) -> DataFrame:
     """Box-score documents of games that arrive as exactly one document, with `game_id`."""
     keyed = box_scores.withColumn("game_id", whole_number("gameId", "bigint")).where(F.col("game_id") > 0)
-    counted = keyed.withColumn("_docs", F.count(F.lit(1)).over(Window.partitionBy("game_id")))
-    return counted.where(F.col("_docs") == 1).drop("_docs")
+    # Found from the id column alone, so the nested documents stay where they are read.
+    repeated = keyed.groupBy(F.col("game_id").alias("_repeated")).count().where("count > 1").select("_repeated")
+    return keyed.join(repeated, F.col("game_id") == F.col("_repeated"), "left_anti")
 
 
 def silver_team_totals(box_scores: DataFrame) -> DataFrame:
