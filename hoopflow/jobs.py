@@ -16,8 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.plans import cleaning, documents, gold, pipeline, quality, reports, views
+from hoopflow.plans import cleaning, documents, game_flow, gold, pipeline, quality, reports, views
 from hoopflow.plans import dimensions as dims
+from hoopflow.plans import team_ratings as ratings
+from hoopflow.plans import win_probability as chances
 from hoopflow.plans.layers import Layers
 from hoopflow.plans.lookups import affiliation_lookup, contains_lookup, position_lookup
 from hoopflow.plans.schemas import conform, silver_schema
@@ -264,6 +266,41 @@ def standings_by_win_pct(spark, feed_dir):
     return rows.select("team_id", "season", "wins", "losses", "win_pct")
 
 
+# --- games, ratings and predictions ----------------------------------------------
+
+
+def game_lead_changes(spark, feed_dir):
+    return game_flow.game_lead_changes(_layers(spark, feed_dir).pbp)
+
+
+def reconcile_game_points(spark, feed_dir):
+    L = _layers(spark, feed_dir)
+    return game_flow.reconcile_game_points(L.schedule, L.games, L.gameteamtotals, L.playerboxscore, L.pbp)
+
+
+def player_shooting_splits(spark, feed_dir):
+    L = _layers(spark, feed_dir)
+    return game_flow.player_shooting_splits(L.pbp, L.event_types, L.games)
+
+
+def player_outliers(spark, feed_dir, threshold: float = 3.0):
+    return game_flow.player_outliers(_layers(spark, feed_dir).playerboxscore, threshold)
+
+
+def lineup_ratings(spark, feed_dir):
+    L = _layers(spark, feed_dir)
+    return game_flow.lineup_ratings(game_flow.lineup_stints(L.pbp, L.event_actions, L.playerboxscore, L.games), L.games)
+
+
+def team_ratings(spark, feed_dir):
+    return ratings.team_ratings(_layers(spark, feed_dir).games)
+
+
+def win_probability(spark, feed_dir):
+    L = _layers(spark, feed_dir)
+    return chances.win_probability(L.pbp, L.games)
+
+
 # --- column cleaning --------------------------------------------------------------
 
 

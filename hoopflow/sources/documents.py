@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hoopflow.sources.schemas import FEED_SCHEMAS
+from hoopflow.sources.schemas import feed_schema
 
 
 def list_files(spark: SparkSession, paths: str) -> DataFrame:
@@ -59,10 +59,10 @@ def read_game_documents(spark: SparkSession, folder: str, one_per_file: bool = F
 
     Both kinds get the declared columns and types of the box-score feed; `source_format` tells them apart,
     and a field absent from a JSON document is null. JSON files hold a document per line or, with
-    `one_per_file`, one over several lines. The report has a row (file_name, problem) per file that was
-    skipped, whole or in part.
+    `one_per_file`, one over several lines. The report has a row (file_name, problem, documents_read) per file
+    that was skipped, whole or in part.
     """
-    schema = FEED_SCHEMAS["box_scores"]
+    schema = feed_schema("box_scores")
     source = spark.read.option("ignoreCorruptFiles", True).option("pathGlobFilter", "*.parquet").schema(schema).parquet(folder)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder).select("path")
     files = files.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"))
@@ -78,10 +78,10 @@ def read_game_documents(spark: SparkSession, folder: str, one_per_file: bool = F
         .json(folder)
         .withColumn("_file", F.col("_metadata.file_name"))
     )
-    broken = lines.where("_unread is not null").select(F.col("_file").alias("file_name")).distinct()
-    report = damaged.select("file_name", F.lit("not a Parquet file").alias("problem")).unionByName(
-        broken.withColumn("problem", F.lit("not a JSON document"))
-    )
+    by_file = lines.groupBy(F.col("_file").alias("file_name"))
+    broken = by_file.agg(F.count("_unread").alias("unread"), F.count("gameId").alias("documents_read")).where("unread > 0")
+    none = damaged.select("file_name", F.lit("not a Parquet file").alias("problem"), F.lit(0).alias("documents_read"))
+    report = none.unionByName(broken.select("file_name", F.lit("not a JSON document").alias("problem"), "documents_read"))
     documents = source.withColumn("source_format", F.lit("parquet")).unionByName(
         lines.where("_unread is null").drop("_unread", "_file").withColumn("source_format", F.lit("json"))
     )

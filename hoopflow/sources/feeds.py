@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from hoopflow.operators.ordering import FILE_ORDER, with_file_order
-from hoopflow.sources.schemas import FEED_SCHEMAS
+from hoopflow.sources.schemas import feed_schema
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def read_feed(spark: SparkSession, folder: str, name: str, file_order: bool = Fa
     if df is not None:
         return with_file_order(df) if file_order else df
     log.warning("no %s feed in %s: continuing with an empty one", name, folder)
-    empty = spark.createDataFrame([], FEED_SCHEMAS[name])
+    empty = spark.createDataFrame([], feed_schema(name))
     return empty.withColumn(FILE_ORDER, F.lit(None).cast("struct<file: string, row: bigint>")) if file_order else empty
 
 

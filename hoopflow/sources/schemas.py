@@ -31,24 +31,29 @@ def _document_side(side: str) -> str:
     return f"{side}Team_teamId bigint, {side}Team_statistics_minutes string, {statistics}, {side}Team_players {_PLAYER}"
 
 
-FEED_SCHEMAS = {
-    "schedule": StructType.fromDDL(
+_FEED_DDL = {
+    "schedule": (
         "gameId string, season int, seasonType string, gameStatus int, gameDateTimeEst string, gameTimeUTC string, gameDate int, "
         f"arenaName string, arenaState string, arenaCity string, {_SCHEDULE_SIDE.format('home')}, {_SCHEDULE_SIDE.format('away')}, "
         "pointsLeaders array<struct<personId: bigint, firstName: string, lastName: string, teamId: bigint, teamCity: string, "
         "teamName: string, teamTricode: string, points: double>>"
     ),
-    "rosters": StructType.fromDDL(
+    "rosters": (
         "playerId bigint, teamId bigint, firstName string, lastName string, playerSlug string, jerseyNum string, position string, "
         "height string, weight string, birthdate string, country string, lastAffiliation string, rosterStatus int, "
         "seasonExperience int, fromYear int, toYear int, draftYear int, draftRound int, draftNumber int, isTwoWay boolean, "
         "isTenDay boolean"
     ),
-    "box_scores": StructType.fromDDL(f"gameId string, {_document_side('home')}, {_document_side('away')}"),
-    "play_events": StructType.fromDDL(
+    "box_scores": f"gameId string, {_document_side('home')}, {_document_side('away')}",
+    "play_events": (
         "gameId string, actionNumber int, clock string, timeActual string, period int, teamId bigint, personId bigint, "
         "assistPersonId bigint, jumpBallWonPersonId bigint, actionType string, subType string, description string, "
         "scoreHome string, scoreAway string, shotResult string, side string, pointsTotal int, foulPersonalTotal int, "
         "turnoverTotal int, shotDistance double, x double, y double"
     ),
 }
+
+
+def feed_schema(name: str) -> StructType:
+    """The declared columns of a feed. Needs a running Spark session, which parses them."""
+    return StructType.fromDDL(_FEED_DDL[name])

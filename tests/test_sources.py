@@ -7,8 +7,10 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from hoopflow.sources.documents import scan_with_lineage
+from tests.oracle import data_dir
 
 
 def test_scan_aligns_columns_tags_files_and_reports_unreadable(spark):
@@ -50,3 +52,37 @@ def test_partly_damaged_file_is_reported(spark, tmp_path):
 
     _, report = scan_with_lineage(spark, folder)
     assert [tuple(r) for r in report.collect()] == [("damaged.parquet", 3000, 1500)]
+
+
+def test_missing_feed_is_typed_empty_and_reported(spark, tmp_path):
+    from hoopflow.plans.layers import Layers
+    from hoopflow.sources.feeds import FEEDS, load_feeds, read_feed
+
+    for name in FEEDS[:3]:
+        rows = read_feed(spark, data_dir("sf0.001"), name)
+        (rows.limit(0) if name == "rosters" else rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    feeds, report = load_feeds(spark, str(tmp_path))
+    found = {(r.feed, r.found, r.row_count > 0) for r in report.collect()}
+    assert found == {("schedule", True, True), ("rosters", True, False), ("box_scores", True, True), ("play_events", False, False)}
+    assert feeds["play_events"].schema == read_feed(spark, data_dir("sf0.001"), "play_events").schema
+    # Later steps run unchanged on the stand-in.
+    assert Layers(spark, str(tmp_path)).pbp.isEmpty()
+
+
+def test_documents_from_both_formats(spark, tmp_path):
+    from hoopflow.sources.documents import document_summary, read_game_documents
+
+    folder = str(tmp_path)
+    given = spark.read.parquet(os.path.join(data_dir("odd"), "box_scores.parquet"))
+    odd = F.coalesce(F.col("gameId").rlike("[13579]$"), F.lit(False))
+    given.where(~odd).write.mode("append").parquet(folder)
+    given.where(odd).write.mode("append").json(folder)
+    given.limit(0).coalesce(1).write.mode("append").parquet(folder)
+    # Damaged on purpose for this test.
+    (tmp_path / "broken.parquet").write_bytes(b"PAR1 and nothing more")
+    (tmp_path / "broken.json").write_text('{"gameId": "1"')
+    documents, unreadable = read_game_documents(spark, folder)
+    assert {r.file_name for r in unreadable.collect()} == {"broken.parquet", "broken.json"}
+    expected = document_summary(given.withColumn("source_format", F.when(odd, "json").otherwise("parquet")))
+    found = document_summary(documents)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
