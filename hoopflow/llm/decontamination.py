@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.llm.tables import attach, read_table, written
+from hoopflow.llm.tables import BROADCAST_ROWS, attach, read_table, written
+from hoopflow.llm.url_filter import bloom_level
 
 # Each mask ignores the word positions marked 0, so any one changed word is ignored by some mask.
 MASKS = ("01110111", "10111011", "11011101", "11101110")
@@ -14,6 +15,8 @@ SPAN = 8
 # shorter item as a whole, must agree in four of five words: items are also quoted in part.
 BEFORE, AFTER = 8, 16
 SHORTEST = 13
+# Share of seeds without a match that may reach the join with a large benchmark.
+PASSING_BY_CHANCE = 0.001
 
 
 def _words(text: Column) -> Column:
@@ -78,7 +81,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.col("key").alias("item_key"), F.col("around").alias("item_around"), F.col("id").alias("item_id")
         ).distinct()
     )
-    hits = attach(_seeds(docs, "doc_id"), items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
+    seeds = _seeds(docs, "doc_id")
+    if not items.offset(BROADCAST_ROWS).isEmpty():
+        # The join then moves seeds between tasks. A filter that grows with the benchmark alone first
+        # leaves out nearly all that match no item, where they are read.
+        known = bloom_level(items.select(F.col("item_key").alias("key")).distinct(), 1, PASSING_BY_CHANCE)
+        seeds = seeds.where(known.passes(F.col("key")))
+    hits = attach(seeds, items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
     # Places before and after the item's own words are left out.
     pairs = F.filter(F.arrays_zip("around", "item_around"), lambda pair: pair["item_around"].isNotNull())
     same = F.transform(pairs, lambda pair: F.coalesce(pair["around"] == pair["item_around"], F.lit(False)))
@@ -91,6 +100,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("id").alias("doc_id"), "item_id").agg(most).where("matched_words is not null")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Rows of `docs` whose text shares no passage with the benchmark.
+
+    Texts alone decide, so ids may be null or shared. Null texts and repeated clean rows stay, the columns
+    are those of `docs`, and an empty table stays empty. Only hashes of contaminated texts are moved.
+    """
+    key = F.xxhash64("text")
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("found"))
+    packed = docs.select(key.alias("_text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    clean = attach(packed, written(found.distinct()), {"_text": "found"}, F.col("_text"), "left_anti", match_nulls=False)
+    return clean.select("_row.*")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark passages, with each item found."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.llm.tables import read_table
+from hoopflow.llm.tables import read_table, with_long_id
 
 # Frequent words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -40,6 +40,10 @@ LEAST_FREE = 0.2
 LONG_BLOCK = 70
 STOP_DENSITY = 0.2
 LINK_DENSITY = 0.5
+# Share of stop words in a page's text from which its language is taken to be one of theirs.
+KNOWN_LANGUAGE = 0.08
+# Chinese, Japanese and Korean signs, and the scripts of Thailand, Laos, Burma and Cambodia.
+DENSE_SCRIPT = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]")
 
 
 class _Blocks(HTMLParser):
@@ -55,6 +59,13 @@ class _Blocks(HTMLParser):
         self.links = 0
         self.article = 0
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            # Unknown sections such as `<![x]>` are skipped, as browsers do.
+            return self.parse_bogus_comment(i)
+
     def _here(self) -> tuple[str, bool, int, frozenset, frozenset]:
         return self.open[-1] if self.open else ("", False, 0, frozenset(), frozenset())
 
@@ -114,14 +125,27 @@ class _Blocks(HTMLParser):
             self.linked += len(data.strip())
 
 
-def _first_pass(block: dict) -> bool | None:
-    """True for text, False for boilerplate, None when the block alone does not tell."""
+def _is_long(text: str) -> bool:
+    """Long enough to be judged by its words. A sign of a script without spaces counts as three letters."""
+    return len(text) + 2 * len(DENSE_SCRIPT.findall(text)) >= LONG_BLOCK
+
+
+def _stop_share(text: str) -> float:
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    return sum(word in STOP_WORDS for word in words) / max(1, len(words))
+
+
+def _first_pass(block: dict, known_language: bool) -> bool | None:
+    """True for text, False for boilerplate, None when the block alone does not tell.
+
+    In other languages than those of the stop words, length and links decide.
+    """
     text = block["text"]
     if block["linked"] > LINK_DENSITY * len(text):
         return None if block["article"] else False
-    words = re.findall(r"[^\W\d_]+", text.lower())
-    dense = sum(word in STOP_WORDS for word in words) >= STOP_DENSITY * max(1, len(words))
-    return True if len(text) >= LONG_BLOCK and (dense or block["article"]) else None
+    if not _is_long(text):
+        return None
+    return True if block["article"] or not known_language or _stop_share(text) >= STOP_DENSITY else None
 
 
 def _settle_names(blocks: list[dict], decided: list[bool | None]) -> None:
@@ -157,11 +181,13 @@ def _settle_names(blocks: list[dict], decided: list[bool | None]) -> None:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, parted by an empty line; empty if there is none."""
     parser = _Blocks()
-    parser.feed(html or "")
+    # Python refuses numbers of thousands of digits; no such reference names a character.
+    parser.feed(re.sub(r"&#\d{20,};?", "\ufffd", html or ""))
     parser.close()
     parser.finish()
     blocks = parser.blocks
-    decided = [_first_pass(block) for block in blocks]
+    known_language = _stop_share(" ".join(b["text"] for b in blocks if not b["outside"])) >= KNOWN_LANGUAGE
+    decided = [_first_pass(block, known_language) for block in blocks]
     _settle_names(blocks, decided)
     decided = [False if block["outside"] else label for block, label in zip(blocks, decided)]
 
@@ -197,8 +223,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch[["page_id", "url"]].assign(text=[main_text(html) for html in batch["html"]])
 
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    return rows.mapInPandas(extract, "page_id long, url string, text string")
+    rows = pages.select(*[F.col(c).cast("string") for c in ("page_id", "url", "html")])
+    return with_long_id(rows.mapInPandas(extract, "page_id string, url string, text string"), "page_id")
 
 
 def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:

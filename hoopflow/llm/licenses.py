@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.llm.tables import read_table
+from hoopflow.llm.tables import read_table, with_long_id
 
 # Names whose every mention is reported, and the label each gives.
 NAME_PHRASES = (
@@ -131,7 +131,7 @@ class TemplateAutomaton:
 
 
 SCAN_SCHEMA = (
-    "doc_id long, n_words long, n_base long, first_word long, last_word long, "
+    "doc_id string, n_words long, n_base long, first_word long, last_word long, "
     "base_labels string, labels string, score double, n_grants long"
 )
 
@@ -163,9 +163,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                     ",".join(base), ",".join(every), 1.0 if grants else 0.5 if names else 0.0, grants,
                 ))
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in SCAN_SCHEMA.split(", ")])
-            yield frame.astype({"doc_id": "Int64", "first_word": "Int64", "last_word": "Int64"})
+            yield frame.astype({"first_word": "Int64", "last_word": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(scan, SCAN_SCHEMA)
+    return with_long_id(docs.select(*[F.col(c).cast("string") for c in ("doc_id", "text")]).mapInPandas(scan, SCAN_SCHEMA))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

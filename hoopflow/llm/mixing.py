@@ -104,10 +104,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     Null sources are one source, null texts have no words, rows that share a doc_id are taken
     together, an empty table stays empty, and the columns are those of `docs`.
     """
-    columns = docs.columns
-    light = docs.select("doc_id", "source", "text")
-    taken = with_copies(docs, mixing_plan(light)).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*columns)
+    # Packed, the rows' own columns cannot clash with those of the plan.
+    packed = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    taken = with_copies(packed, mixing_plan(docs.select("doc_id", "source", "text"))).where("_copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:

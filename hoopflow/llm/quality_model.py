@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.llm.tables import read_table, written
+from hoopflow.llm.tables import read_table, with_long_id, written
 
 FEATURES = (
     "words", "word_length", "distinct_words", "repeated_words", "symbols", "punctuation", "digits", "capitals",
@@ -143,8 +143,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "x": [text_features(text) for text in batch["text"]]})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInPandas(measure, "doc_id long, x array<double>")
+    rows = docs.select(*[F.col(c).cast("string") for c in ("doc_id", "text")])
+    return with_long_id(rows.mapInPandas(measure, "doc_id string, x array<double>"))
 
 
 def held_out():
@@ -170,7 +170,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
             x = np.array(batch["x"].tolist()).reshape(len(batch), len(FEATURES))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.scores(x) if model else 0.5})
 
-    scored = measured.mapInPandas(score, "doc_id long, score double")
+    scored = with_long_id(
+        measured.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(score, "doc_id string, score double")
+    )
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= CUTOFF).cast("int").alias("predicted")
     )

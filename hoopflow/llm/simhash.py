@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopflow.llm.components import smallest_reachable
-from hoopflow.llm.tables import attach, read_table, written
+from hoopflow.llm.tables import attach, read_table, with_long_id, written
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -49,8 +49,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             prints = np.array([fingerprint(text, shingle_words) for text in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": prints.view(np.int64)})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInPandas(compute, "doc_id long, fp long")
+    rows = docs.select(*[F.col(c).cast("string") for c in ("doc_id", "text")])
+    return with_long_id(rows.mapInPandas(compute, "doc_id string, fp long"))
 
 
 def tile_links(left: np.ndarray, right: np.ndarray | None, radius: int = RADIUS) -> list[tuple[int, int]]:

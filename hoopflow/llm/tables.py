@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def with_long_id(rows: DataFrame, name: str = "doc_id") -> DataFrame:
+    """Turn an id that passed through pandas as text back into a number; as one, it is rounded beside nulls."""
+    return rows.withColumn(name, F.col(name).cast("long"))
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Write rows as Parquet to a new folder of the shared checkpoint space and read them back.
 
