@@ -2,13 +2,16 @@
 
 Each stage takes (spark, docs, data folder) and returns a DataFrame. It is written as Parquet and
 read back before the next stage, so a lost executor never costs more than one stage.
+
+All stages take null values in any column, and an empty table stays empty. Fully equal rows are one document
+to the near-duplicate stage; the others treat each as it comes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopflow.llm.decontamination import find_contamination
+from hoopflow.llm import decontamination
 from hoopflow.llm.mixing import mix_sources
 from hoopflow.llm.quality_rules import keep_good_documents
 from hoopflow.llm.sharding import assign_shards
@@ -27,9 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Documents whose text shares no passage with the benchmark."""
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
