@@ -4,7 +4,8 @@ A Bloom filter never misses a listed key but lets some others pass. The cascade
 level encodes the listed keys, the second the unlisted keys of the corpus that pass the first, the third
 the listed keys that pass the second, and so on until nothing passes wrongly. Over every key of the
 corpus the answer is then exact. The levels travel with the query plan, so URLs are judged where they
-are read, without a join or a shuffle. Their size grows with the list of rules, not with the corpus.
+are read, without a join or a shuffle. Their size grows with the list of rules, not with the corpus: lists
+of some hundred thousand keys fit, millions would burden the driver.
 """
 
 from __future__ import annotations
