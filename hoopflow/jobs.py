@@ -432,13 +432,21 @@ def check_foreign_key(spark, feed_dir):
     )
 
 
-def validate_silver(spark, feed_dir):
-    return quality.validate_silver(_layers(spark, feed_dir).silver_tables())
+def validate_silver(spark, feed_dir, fail: bool = False):
+    """Key violations of the silver tables; with `fail`, any of them raises an error that lists them all."""
+    report = quality.validate_silver(_layers(spark, feed_dir).silver_tables())
+    if fail:
+        quality.raise_on_findings(report, "silver validation")
+    return report
 
 
-def validate_gold(spark, feed_dir):
+def validate_gold(spark, feed_dir, fail: bool = False):
+    """Gold rows without a game or team in the silver tables; `fail` as in `validate_silver`."""
     L = _layers(spark, feed_dir)
-    return quality.validate_gold(L.gold_games, L.gold_player_boxscore, L.games, L.teams)
+    report = quality.validate_gold(L.gold_games, L.gold_player_boxscore, L.games, L.teams)
+    if fail:
+        quality.raise_on_findings(report, "gold validation")
+    return report
 
 
 def audit_references(spark, feed_dir):

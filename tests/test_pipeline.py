@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hoopflow import jobs
 from hoopflow.functions import whole_number
 from hoopflow.plans import pipeline
 from hoopflow.plans.layers import GOLD_TABLES, SILVER_TABLES, Layers, LayersFromTables
@@ -87,3 +88,10 @@ def test_error_names_a_report_with_all_findings(spark):
         raise_on_findings(spark.range(25), "trial", shown=10)
     assert "25 findings" in str(failed.value) and len(failed.value.findings) == 10
     assert spark.read.parquet(failed.value.report_path).count() == 25
+
+
+def test_validation_can_fail_after_listing_its_findings(spark):
+    with pytest.raises(ValidationError) as err:
+        jobs.validate_silver(spark, data_dir("sf0.001"), fail=True)
+    assert any(row.table_name == "pbp" for row in err.value.findings)
+    assert jobs.validate_gold(spark, data_dir("sf0.001"), fail=True).isEmpty()
