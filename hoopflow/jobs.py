@@ -518,18 +518,16 @@ def build_layers(spark, feed_dir, strict: bool = False):
     return pipeline.build_layers(spark, feed_dir, _run_dir(spark, "layers", feed_dir), strict)
 
 
-def publish_tables(spark, feed_dir, mode: str = "replace", database: str | None = None):
-    """Publish every silver and gold table into a catalog database.
+def publish_tables(spark, feed_dir, mode: str = "replace", database: str = "hoopflow", folder: str | None = None):
+    """Publish every silver and gold table into a catalog database, by default `hoopflow`.
 
-    Without a database name, a database of its own is created with its
-    files below the shared folder.
+    The files lie in `folder`, by default one of the database's own below the shared folder, where later
+    sessions find them again.
     """
     L = _layers(spark, feed_dir)
-    if database is None:
-        location = _run_dir(spark, "catalog", feed_dir, fresh=True)
-        database = "hoopflow_" + os.path.basename(location)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    return pipeline.publish_tables(spark, {**L.silver_tables(), **L.gold_tables()}, mode, database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    folder = folder or output_dir(spark, "catalog", database)
+    return pipeline.publish_tables(spark, {**L.silver_tables(), **L.gold_tables()}, mode, database, folder)
 
 
 def sql_over_views(spark, feed_dir, season: int = 2024):
@@ -537,9 +535,14 @@ def sql_over_views(spark, feed_dir, season: int = 2024):
     return views.answer(spark, views.SEASON_RECORD_SQL, {"season": season})
 
 
-def stream_play_events(spark, feed_dir):
-    work = _run_dir(spark, "streams", feed_dir, fresh=True)
-    return ingest_play_events(spark, os.path.join(feed_dir, "play_events*.parquet"), work)
+def stream_play_events(spark, feed_dir, work_dir: str | None = None):
+    """Stream the event files into the silver event table and return it.
+
+    A later call over the same feed folder resumes from the checkpoint and reads new files only. `work_dir`
+    holds checkpoint and tables; without one, it lies below the shared folder.
+    """
+    work_dir = work_dir or _run_dir(spark, "streams", feed_dir)
+    return ingest_play_events(spark, os.path.join(feed_dir, "play_events*.parquet"), work_dir)
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and globals()[n].__module__ == __name__]

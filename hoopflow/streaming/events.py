@@ -74,9 +74,9 @@ def silver_events_from_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def ingest_play_events(spark: SparkSession, source_glob: str, work_dir: str, timeout_seconds: int | None = None) -> DataFrame:
-    """Run the stream over the available event files to completion and return the silver events.
+    """Run the stream over the available event files to completion; write and return the silver events.
 
-    `work_dir` holds the stored events and the stream checkpoint; rerunning
+    `work_dir` holds the stored events, the stream checkpoint and the silver table `pbp`; rerunning
     with the same folder resumes from the checkpoint.
     """
     store = os.path.join(work_dir, "events")
@@ -85,4 +85,6 @@ def ingest_play_events(spark: SparkSession, source_glob: str, work_dir: str, tim
     query.awaitTermination(timeout_seconds)
     if query.exception() is not None:
         raise query.exception()
-    return silver_events_from_store(spark, store)
+    table = os.path.join(work_dir, "pbp")
+    silver_events_from_store(spark, store).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)

@@ -95,3 +95,34 @@ def test_validation_can_fail_after_listing_its_findings(spark):
         jobs.validate_silver(spark, data_dir("sf0.001"), fail=True)
     assert any(row.table_name == "pbp" for row in err.value.findings)
     assert jobs.validate_gold(spark, data_dir("sf0.001"), fail=True).isEmpty()
+
+
+def test_published_tables_are_met_again(spark, tmp_path):
+    folder = str(tmp_path / "catalog")
+    spark.sql("CREATE DATABASE IF NOT EXISTS published")
+
+    def publish(rows, mode):
+        found = pipeline.publish_tables(spark, {"numbers": spark.range(rows)}, mode, "published", folder).first()
+        return found.rows_published, found.rows_total
+
+    assert publish(5, "fail") == (5, 5)
+    with pytest.raises(RuntimeError, match="already exists"):
+        publish(5, "fail")
+    assert publish(2, "append") == (2, 7)
+    # A new session may start with an empty catalog; the files stay.
+    spark.sql("DROP TABLE published.numbers")
+    with pytest.raises(RuntimeError, match="already exists"):
+        publish(5, "fail")
+    spark.sql("DROP TABLE published.numbers")
+    assert publish(1, "append") == (1, 8)
+    assert publish(3, "replace") == (3, 3)
+    assert spark.table("published.numbers").count() == 3
+
+
+def test_repeated_publishing_and_streaming_jobs(spark, clean_feeds, tmp_path):
+    first, second = (jobs.publish_tables(spark, clean_feeds, folder=str(tmp_path / "catalog")).collect() for _ in range(2))
+    assert first == second and {r.table_name for r in first} == {*SILVER_TABLES, *GOLD_TABLES}
+    assert all(r.rows_published == r.rows_total for r in first)
+    expected = sorted(map(tuple, jobs.silver_play_by_play(spark, clean_feeds).collect()), key=str)
+    for _ in range(2):
+        assert sorted(map(tuple, jobs.stream_play_events(spark, clean_feeds).collect()), key=str) == expected
