@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.llm.tables import attach, read_table, written
+from hoopflow.llm.tables import attach, fits_broadcast, read_table, written
 
 # Each mask ignores the word positions marked 0, so any one changed word is ignored by some mask.
 MASKS = ("01110111", "10111011", "11011101", "11101110")
@@ -14,10 +14,19 @@ SPAN = 8
 # shorter item as a whole, must agree in four of five words: items are also quoted in part.
 BEFORE, AFTER = 8, 16
 SHORTEST = 13
+# Letters of scripts written without spaces; each counts as a word.
+UNSPACED = "[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}]"
+# The filter for large benchmarks: rows of 512 longs of bits, 32 bits for each seed, 64 MB at most.
+FILTER_LONGS = 512
+FILTER_BITS = 32
+FILTER_ROWS = 16_384
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), "[^\\p{L}\\p{N}]+", -1), "")
+    text = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    ends = "[^\\p{L}\\p{N}]+"
+    unspaced = F.split(text, f"{ends}|(?={UNSPACED})|(?<={UNSPACED})", -1)
+    return F.array_remove(F.when(text.rlike(UNSPACED), unspaced).otherwise(F.split(text, ends, -1)), "")
 
 
 def _seeds(texts: DataFrame, id_column: str) -> DataFrame:
@@ -46,6 +55,57 @@ def _seeds(texts: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def _probes(key: Column) -> list[Column]:
+    """The two bits of a filter row that stand for a seed: (place among the longs, place in the long)."""
+    return [
+        F.struct(
+            F.shiftrightunsigned(key, shift).bitwiseAND(FILTER_LONGS - 1).cast("int").alias("long"),
+            F.shiftrightunsigned(key, shift + 9).bitwiseAND(63).cast("int").alias("bit"),
+        )
+        for shift in (32, 47)
+    ]
+
+
+def _likely_seeds(seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """The seeds whose hash is among those of `items`, and about one in 250 of the others.
+
+    The filter's size is bounded, so it is broadcast whatever the benchmark's size; beyond the bound, more of the
+    other seeds pass.
+    """
+    keys = items.select("item_key").distinct()
+    n_rows = min(FILTER_ROWS, keys.count() * FILTER_BITS // (64 * FILTER_LONGS) + 1)
+    bits = keys.select(
+        F.pmod("item_key", F.lit(n_rows)).alias("filter_row"), F.explode(F.array(*_probes(F.col("item_key")))).alias("probe")
+    )
+    longs = bits.groupBy("filter_row", F.col("probe.long").alias("long")).agg(
+        F.bit_or(F.expr("shiftleft(1L, probe.bit)")).alias("bits")
+    )
+    # At most FILTER_LONGS entries are collected for a row.
+    filled = F.map_from_entries(F.collect_list(F.struct("long", "bits")))
+    table = written(
+        longs.groupBy("filter_row").agg(filled.alias("filled")).select(
+            "filter_row",
+            F.transform(
+                F.sequence(F.lit(0), F.lit(FILTER_LONGS - 1)), lambda i: F.coalesce(F.col("filled")[i], F.lit(0).cast("long"))
+            ).alias("longs"),
+        )
+    )
+    on = F.pmod("key", F.lit(n_rows)) == F.col("filter_row")
+    for probe in _probes(F.col("key")):
+        on = on & (F.getbit(F.get("longs", probe["long"]), probe["bit"]) == 1)
+    return seeds.join(F.broadcast(table), on).select(*seeds.columns)
+
+
+def _hits(seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Seeds of documents joined to those of benchmark items with the same hash."""
+    if not fits_broadcast(items):
+        # Only seeds that a filter lets through are moved, and only items that some document may quote are joined.
+        seeds = written(_likely_seeds(seeds, items))
+        quoted = seeds.select("key").distinct()
+        items = written(items.join(quoted, F.col("item_key") == F.col("key"), "left_semi"))
+    return attach(seeds, items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
+
+
 def _balances(same: Column) -> Column:
     """Running totals that gain 1 for an agreeing word and lose 4 for another: no loss means four of five agree."""
     return F.aggregate(
@@ -71,14 +131,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Masked hashes of both sides are joined; around each hit the words are compared one by one, and
     the passage counts when enough of them agree. One row is returned per document and item found in
     it, with the most words that agree around one place. Null and short texts, on either side,
-    match nothing; other columns are ignored.
+    match nothing; repeated rows count once; other columns are ignored.
     """
     items = written(
         _seeds(benchmark, "item_id").select(
             F.col("key").alias("item_key"), F.col("around").alias("item_around"), F.col("id").alias("item_id")
         ).distinct()
     )
-    hits = attach(_seeds(docs, "doc_id"), items, {"key": "item_key"}, F.col("id"), "inner", match_nulls=False)
+    hits = _hits(_seeds(docs, "doc_id"), items)
     # Places before and after the item's own words are left out.
     pairs = F.filter(F.arrays_zip("around", "item_around"), lambda pair: pair["item_around"].isNotNull())
     same = F.transform(pairs, lambda pair: F.coalesce(pair["around"] == pair["item_around"], F.lit(False)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -19,20 +20,62 @@ NAME_PHRASES = (
 )
 
 # Grants: [words] may be absent, {n} stands for up to n words of any kind, the rest is mandatory.
+# Capitals and punctuation do not count. Licenses that travel as whole texts are matched whole.
+MIT_TEXT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice [(including the next paragraph)] shall be included in all
+copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {10} BE LIABLE
+FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF
+OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+BSD_TEXT = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+{1} Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+{1} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+[{1} Neither the name of {10} [nor the names of its contributors] may be used to endorse or promote products derived
+from this software without specific prior written permission.]
+THIS SOFTWARE IS PROVIDED BY {10} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {10} BE
+LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED
+TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+ISC_TEXT = """
+Permission to use, copy, modify, and[/or] distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND {10} DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {10} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+GPL_NOTICE = """
+you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free
+Software Foundation[, either] version {1} of the License[, or (at your option) any later version].
+{3} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
 GRANT_TEMPLATES = (
-    ("released under the [terms of the] mit license", "mit-grant"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software "
-     "and associated documentation files", "mit-grant"),
-    ("licensed under the apache license [version] 2 0", "apache-2.0"),
-    ("[this work is] licensed under the gnu general public license [version] 3", "gpl-3.0"),
-    ("[this work is] licensed under the gnu general public license [version] 2", "gpl-2.0"),
-    ("under the terms of the gnu general public license as published by the free software foundation "
-     "either version {1} of the license", "gpl-grant"),
-    ("licensed under [a] [creative commons] cc by nc [4 0]", "cc-by-nc"),
-    ("licensed under [a] [creative commons] cc by sa [4 0]", "cc-by-sa"),
-    ("licensed under [a] [creative commons] cc by 4 0", "cc-by-4.0"),
-    ("redistribution and use in source and binary forms with or without modification are permitted "
-     "provided that the following conditions are met", "bsd"),
+    (MIT_TEXT, "mit-grant"),
+    (BSD_TEXT, "bsd"),
+    (ISC_TEXT, "isc"),
+    (GPL_NOTICE, "gpl-grant"),
+    ("released under the [terms of the] MIT license", "mit-grant"),
+    ("licensed under the Apache license, [version] 2.0", "apache-2.0"),
+    ("[this work is] licensed under the GNU General Public License, [version] 3", "gpl-3.0"),
+    ("[this work is] licensed under the GNU General Public License, [version] 2", "gpl-2.0"),
+    ("licensed under [a] [Creative Commons] CC BY-NC [4.0]", "cc-by-nc"),
+    ("licensed under [a] [Creative Commons] CC BY-SA [4.0]", "cc-by-sa"),
+    ("licensed under [a] [Creative Commons] CC BY 4.0", "cc-by-4.0"),
     ("copyright {8} all rights reserved", "all-rights-reserved"),
 )
 
@@ -77,12 +120,12 @@ class TemplateAutomaton:
 
     def _compile(self, template: str) -> int:
         first = here = self._state()
-        opened = first
-        for token in template.replace("[", " [ ").replace("]", " ] ").split():
+        opened = []
+        for token in re.findall(r"[\[\]]|\{\d+\}|[^\s\[\]{}]+", template):
             if token == "[":
-                opened = here
+                opened.append(here)
             elif token == "]":
-                self.skips[opened].append(here)
+                self.skips[opened.pop()].append(here)
             elif token.startswith("{"):
                 passed = [here]
                 for _ in range(int(token.strip("{}"))):
@@ -93,9 +136,10 @@ class TemplateAutomaton:
                 for state in passed[:-1]:
                     self.skips[state].append(here)
             else:
-                after = self._state()
-                self.by_word[here][token.encode()] = after
-                here = after
+                for word in license_words(token):
+                    after = self._state()
+                    self.by_word[here][word] = after
+                    here = after
         return first
 
     def _closure(self, states: Iterable[int]) -> frozenset[int]:
@@ -114,20 +158,27 @@ class TemplateAutomaton:
         return closed, tuple(sorted(self.accepts[s] for s in closed if s in self.accepts))
 
     def matches(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """(template number, start word) of every place where a template is accepted, once each."""
+        """(template number, start word) of every place where a template is accepted.
+
+        A place inside the one before it, such as one past an absent optional opening, is no new one.
+        """
         first_words = self.first_words
+        ends: dict[int, int] = {}
         for start in [i for i, word in enumerate(words) if word in first_words]:
-            states, found, at = self.start, set(), start
+            states, found, at = self.start, {}, start
             while states and at < len(words):
                 word = words[at] if words[at] in self.vocabulary else None
                 step = self.moves.get((states, word))
                 if step is None:
                     step = self.moves[(states, word)] = self._move(states, word)
                 states, accepted = step
-                found.update(accepted)
                 at += 1
+                for number in accepted:
+                    found.setdefault(number, at)
             for number in sorted(found):
-                yield number, start
+                if start >= ends.get(number, 0):
+                    ends[number] = found[number]
+                    yield number, start
 
 
 SCAN_SCHEMA = (

@@ -38,6 +38,11 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written lookup table is counted to be small enough for a broadcast."""
+    return table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+
 def attach(
     rows: DataFrame, table: DataFrame, keys: dict[str, str], salt: Column, how: str = "left", match_nulls: bool = True
 ) -> DataFrame:
@@ -51,7 +56,7 @@ def attach(
         sides = [(F.col(left), F.col(right)) for left, right in keys.items()]
         return [a.eqNullSafe(b) if match_nulls else a == b for a, b in sides]
 
-    if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), reduce(Column.__and__, matching()), how).drop(*keys.values())
     salted = table.withColumn("_salt_table", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     rows = rows.withColumn("_salt_row", F.pmod(F.xxhash64(salt), F.lit(SALTS)).cast("int"))
