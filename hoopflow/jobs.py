@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.plans import cleaning, documents, game_flow, gold, pipeline, quality, reports, views
+from hoopflow.plans import cleaning, documents, game_flow, gold, pipeline, quality, recovery, reports, views
 from hoopflow.plans import dimensions as dims
 from hoopflow.plans import team_ratings as ratings
 from hoopflow.plans import win_probability as chances
@@ -301,6 +301,19 @@ def win_probability(spark, feed_dir):
     return chances.win_probability(L.pbp, L.games)
 
 
+def team_efficiency(spark, feed_dir):
+    return reports.team_efficiency(_layers(spark, feed_dir).gold_games)
+
+
+def schedule_conflicts(spark, feed_dir, min_hours: float = 3.0):
+    return quality.schedule_conflicts(_layers(spark, feed_dir).games, min_hours)
+
+
+def recover_box_scores(spark, feed_dir):
+    L = _layers(spark, feed_dir)
+    return recovery.recover_box_scores(L.games, L.playerboxscore, L.pbp, L.event_types, L.event_actions)
+
+
 # --- column cleaning --------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopflow.operators import profiling
@@ -294,3 +294,41 @@ SELECT playerId, teamId, lastName,
        (SELECT avg(CASE WHEN has_null THEN 1.0 ELSE 0.0 END) FROM flagged) AS null_row_share
 FROM flagged WHERE has_null
 """
+
+
+POSTPONED_OR_CANCELLED = (4, 5)
+
+
+def _micros(time: Column) -> Column:
+    """Microseconds from 1970 to a time without zone, whatever the session's zone."""
+    whole = F.unix_date(F.to_date(time)).cast("bigint") * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
+
+
+def schedule_conflicts(games: DataFrame, min_hours: float = 3.0) -> DataFrame:
+    """Pairs of games that book a team or a venue less than `min_hours` apart, one row per pair and subject.
+
+    Postponed and cancelled games and those without a tip-off time are left out. Bookings are matched within
+    stretches of `min_hours` and the two next to them, so a subject with many games is spread over many keys.
+    """
+    played = games.where(~F.coalesce(F.col("status_code").isin(*POSTPONED_OR_CANCELLED), F.lit(False)))
+    teams = F.transform(
+        F.array_distinct(F.array("home_team_id", "away_team_id")), lambda t: F.struct(F.lit("team").alias("kind"), t.alias("subject_id"))
+    )
+    venue = F.array(F.struct(F.lit("venue").alias("kind"), F.col("venue_id").cast("bigint").alias("subject_id")))
+    stretch = int(min_hours * 3_600_000_000)
+    if stretch <= 0:
+        played, stretch = played.limit(0), 1
+    booked = (
+        played.select("game_id", _micros(F.col("game_datetime_est")).alias("at"), F.inline(F.concat(teams, venue)))
+        .where("at is not null and subject_id is not null")
+        .withColumn("stretch", F.floor(F.col("at") / F.lit(stretch)).cast("bigint"))
+    )
+    first = booked.withColumnsRenamed({"game_id": "first_game_id", "at": "first_at"})
+    near = F.explode(F.array(*[F.col("stretch") + step for step in (-1, 0, 1)]))
+    second = booked.withColumnsRenamed({"game_id": "second_game_id", "at": "second_at"}).withColumn("stretch", near)
+    apart = F.abs(F.col("first_at") - F.col("second_at"))
+    pairs = first.join(second, ["kind", "subject_id", "stretch"]).where(
+        (F.col("first_game_id") < F.col("second_game_id")) & (apart < stretch)
+    )
+    return pairs.select("kind", "subject_id", "first_game_id", "second_game_id", (apart / 3_600_000_000).alias("hours_apart"))

@@ -101,6 +101,54 @@ def team_season_averages(averages: DataFrame, player_info: DataFrame, team_id: i
     )
 
 
+EFFICIENCY_FIGURES = ("minutes_total", "pts", "fgm", "fga", "fg3m", "ftm", "fta", "oreb", "dreb", "tov")
+
+
+def team_efficiency(team_games: DataFrame) -> DataFrame:
+    """Pace, ratings per 100 possessions and the four factors per season, game type and team.
+
+    All come from totals over the team's games, not from means of games. A game with a missing figure on either
+    side counts for neither. A denominator that is not positive gives 0.
+    """
+    game = Window.partitionBy("game_id", "season", "game_type_id")
+    figures = [F.col(name).cast("double") for name in EFFICIENCY_FIGURES]
+    complete = F.array_size(F.filter(F.array(*figures), lambda x: x.isNull())) == 0
+    both = team_games.where("opp_team_id is not null").withColumn("_sides", F.count_if(complete).over(game)).where("_sides = 2")
+    # The game's sum less the team's own figure is the opponent's.
+    totals = both.select(
+        "season",
+        "game_type_id",
+        "team_id",
+        *[x.alias(name) for x, name in zip(figures, EFFICIENCY_FIGURES)],
+        *[(F.sum(x).over(game) - x).alias(f"opp_{name}") for x, name in zip(figures, EFFICIENCY_FIGURES)],
+    )
+    names = [f"{side}{name}" for side in ("", "opp_") for name in EFFICIENCY_FIGURES]
+    totals = totals.groupBy("season", "game_type_id", "team_id").agg(F.count("*").alias("games"), *[F.sum(n).alias(n) for n in names])
+
+    def possessions(side: str) -> Column:
+        return F.col(f"{side}fga") + 0.44 * F.col(f"{side}fta") - F.col(f"{side}oreb") + F.col(f"{side}tov")
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(0.0)
+
+    own, theirs = possessions(""), possessions("opp_")
+    scored, allowed = ratio(100 * F.col("pts"), own), ratio(100 * F.col("opp_pts"), theirs)
+    return totals.select(
+        "season",
+        "game_type_id",
+        "team_id",
+        "games",
+        ratio(48 * (own + theirs) / 2, F.col("minutes_total") / 5).alias("pace"),
+        scored.alias("off_rating"),
+        allowed.alias("def_rating"),
+        (scored - allowed).alias("net_rating"),
+        ratio(F.col("fgm") + 0.5 * F.col("fg3m"), F.col("fga")).alias("efg_pct"),
+        ratio(F.col("tov"), own).alias("tov_pct"),
+        ratio(F.col("oreb"), F.col("oreb") + F.col("opp_dreb")).alias("oreb_pct"),
+        ratio(F.col("ftm"), F.col("fga")).alias("ft_rate"),
+    )
+
+
 def top_scorers(season_averages: DataFrame, k: int = 10) -> DataFrame:
     """The `k` player seasons with the most points per game, ranked from 1."""
     ordered = season_averages.orderBy(F.col("ppg").desc_nulls_last(), "player_id", "season").limit(k)
