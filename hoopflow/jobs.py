@@ -29,6 +29,7 @@ from hoopflow.session import output_dir
 from hoopflow.sources.documents import scan_with_lineage as scan_folder
 from hoopflow.sources.documents import single_game_documents
 from hoopflow.sources.feeds import read_feed
+from hoopflow.streaming import scoreboard
 from hoopflow.streaming.events import ingest_play_events
 
 
@@ -558,4 +559,10 @@ def stream_play_events(spark, feed_dir, work_dir: str | None = None):
     return ingest_play_events(spark, os.path.join(feed_dir, "play_events*.parquet"), work_dir)
 
 
+def live_scoreboard(spark, feed_dir, work_dir: str | None = None):
+    """Stream the event files into a scoreboard and return it; resumes and keeps its files as `stream_play_events` does."""
+    work_dir = work_dir or _run_dir(spark, "scoreboard", feed_dir)
+    return scoreboard.live_scoreboard(spark, os.path.join(feed_dir, "play_events*.parquet"), work_dir)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and globals()[n].__module__ == __name__]

@@ -16,11 +16,11 @@ brings a new label.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoopflow.operators.ordering import FILE_ORDER, latest_by_key
+from hoopflow.operators.ordering import latest_by_key, with_file_order
 from hoopflow.plans import dimensions as dims
 from hoopflow.plans.silver import encode_events, valid_events
 
@@ -32,15 +32,15 @@ def _store_batch(store_dir: str):
     return write
 
 
-def start_event_ingest(
+def start_event_stream(
     spark: SparkSession,
     source_glob: str,
-    store_dir: str,
+    on_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the stream from event files matching `source_glob` into `store_dir`.
+    """Start a stream that hands each batch of new event rows, with their place in the files, to `on_batch`.
 
     With `available_now` the query processes everything present and stops;
     otherwise it keeps running and picks up new files. Returns the
@@ -50,15 +50,19 @@ def start_event_ingest(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(source_glob)
-    ordered = events.withColumn(
-        FILE_ORDER, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    )
-    writer = ordered.writeStream.foreachBatch(_store_batch(store_dir)).option("checkpointLocation", checkpoint_dir)
+    writer = with_file_order(reader.parquet(source_glob)).writeStream.foreachBatch(on_batch)
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def finish(query, timeout_seconds: int | None = None) -> None:
+    """Wait for a streaming query to stop; raise its error if it failed."""
+    query.awaitTermination(timeout_seconds)
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def stored_events(spark: SparkSession, store_dir: str) -> DataFrame:
     """All event rows written by the stream so far."""
     return spark.read.parquet(store_dir).drop("batch_id")
@@ -81,10 +85,7 @@ def ingest_play_events(spark: SparkSession, source_glob: str, work_dir: str, tim
     """
     store = os.path.join(work_dir, "events")
     checkpoint = os.path.join(work_dir, "checkpoint")
-    query = start_event_ingest(spark, source_glob, store, checkpoint, available_now=True)
-    query.awaitTermination(timeout_seconds)
-    if query.exception() is not None:
-        raise query.exception()
+    finish(start_event_stream(spark, source_glob, _store_batch(store), checkpoint), timeout_seconds)
     table = os.path.join(work_dir, "pbp")
     silver_events_from_store(spark, store).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
