@@ -22,6 +22,9 @@ from hoopflow.plans import team_ratings as ratings
 from hoopflow.plans import win_probability as chances
 from hoopflow.plans.layers import Layers
 from hoopflow.plans.lookups import affiliation_lookup, contains_lookup, position_lookup
+from hoopflow.plans.player_impact import player_impact as estimate_impact
+from hoopflow.plans.projection import project_season as play_out_season
+from hoopflow.plans.similar_players import similar_players as nearest_seasons
 from hoopflow.plans.schemas import conform, silver_schema
 from hoopflow.plans.silver import backfill_scores as fill_scores
 from hoopflow.plans.silver import silver_team_totals, valid_games
@@ -302,6 +305,19 @@ def win_probability(spark, feed_dir):
     return chances.win_probability(L.pbp, L.games)
 
 
+def project_season(spark, feed_dir):
+    return play_out_season(_layers(spark, feed_dir).games)
+
+
+def player_impact(spark, feed_dir, penalty: float = 100.0):
+    L = _layers(spark, feed_dir)
+    return estimate_impact(L.playerboxscore, L.games, penalty)
+
+
+def similar_players(spark, feed_dir):
+    return nearest_seasons(gold.unrounded_season_averages(_layers(spark, feed_dir).gold_player_boxscore))
+
+
 def team_efficiency(spark, feed_dir):
     return reports.team_efficiency(_layers(spark, feed_dir).gold_games)
 

@@ -187,17 +187,19 @@ def gold_player_boxscore(player_boxscore: DataFrame, games: DataFrame, teams: Da
     )
 
 
-def player_season_averages(player_boxscore: DataFrame) -> DataFrame:
-    """Per player and season over played lines: games, per-game means, shooting totals and ratios.
+# Per-game means of a player's season and the statistics they are taken of.
+SEASON_MEANS = (("mpg", "minutes"), ("ppg", "pts"), ("rpg", "reb"), ("apg", "ast"), ("spg", "stl"), ("bpg", "blk"), ("tpg", "tov"))
+
 
-    Means and ratios round to 2 decimals, half to even. A zero attempt total
-    divides by 1. The aggregation is combined map-side, so a player with a
+def unrounded_season_averages(player_boxscore: DataFrame) -> DataFrame:
+    """Per player and season over played lines: games, per-game means, shooting totals and ratios, not rounded.
+
+    A zero attempt total divides by 1. The aggregation is combined map-side, so a player with a
     very large share of lines costs one buffer per task.
     """
     played = player_boxscore.where(
         F.col("played_flag") & F.col("player_id").isNotNull() & F.col("season").isNotNull()
     )
-    means = [("mpg", "minutes"), ("ppg", "pts"), ("rpg", "reb"), ("apg", "ast"), ("spg", "stl"), ("bpg", "blk"), ("tpg", "tov")]
     sums = [("fgm_total", "fgm"), ("fga_total", "fga"), ("fg3m_total", "fg3m"), ("fg3a_total", "fg3a"), ("ftm_total", "ftm"), ("fta_total", "fta")]
     # Minutes are whole hundredths of a second, so they are summed exactly as
     # integers; the mean then does not depend on the order of addition.
@@ -205,21 +207,24 @@ def player_season_averages(player_boxscore: DataFrame) -> DataFrame:
     agg = played.groupBy("player_id", "season").agg(
         F.count(F.col("game_id")).alias("gp"),
         (F.sum(hundredths) / F.count(hundredths) / F.lit(6000.0)).alias("mpg"),
-        *[F.avg(c).alias(n) for n, c in means if n != "mpg"],
+        *[F.avg(c).alias(n) for n, c in SEASON_MEANS if n != "mpg"],
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in sums],
     )
     return agg.select(
-        "player_id",
-        "season",
-        "gp",
-        *[round_half_even(n, 2).alias(n) for n, _ in means],
-        *[n for n, _ in sums],
-        round_half_even(ratio_by_one("fgm_total", "fga_total"), 2).alias("fg_pct"),
-        round_half_even(ratio_by_one("fg3m_total", "fg3a_total"), 2).alias("three_pct"),
-        round_half_even(ratio_by_one("ftm_total", "fta_total"), 2).alias("ft_pct"),
+        "*",
+        ratio_by_one("fgm_total", "fga_total").alias("fg_pct"),
+        ratio_by_one("fg3m_total", "fg3a_total").alias("three_pct"),
+        ratio_by_one("ftm_total", "fta_total").alias("ft_pct"),
     )
 
 
+def player_season_averages(player_boxscore: DataFrame) -> DataFrame:
+    """`unrounded_season_averages` with means and ratios rounded to 2 decimals, half to even."""
+    rounded = {n for n, _ in SEASON_MEANS} | {"fg_pct", "three_pct", "ft_pct"}
+    averages = unrounded_season_averages(player_boxscore)
+    return averages.select(*[round_half_even(c, 2).alias(c) if c in rounded else c for c in averages.columns])
+
+
 def team_standings(team_games: DataFrame, teams: DataFrame, game_type_id: int = 1) -> DataFrame:
     """Standings per team and season over one game type (regular season by default).
 
