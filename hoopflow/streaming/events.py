@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopflow.operators.ordering import latest_by_key, with_file_order
+from hoopflow.operators.ordering import latest_where_few_repeat, with_file_order
 from hoopflow.plans import dimensions as dims
 from hoopflow.plans.silver import encode_events, valid_events
 
@@ -73,7 +73,7 @@ def silver_events_from_store(spark: SparkSession, store_dir: str) -> DataFrame:
     raw = stored_events(spark, store_dir)
     types = dims.dim_event_types(spark, raw)
     actions = dims.dim_event_actions(spark, raw)
-    latest = latest_by_key(valid_events(raw), ["game_id", "event_num"])
+    latest = latest_where_few_repeat(valid_events(raw), ["game_id", "event_num"])
     return encode_events(latest, types, actions)
 
 
