@@ -76,9 +76,16 @@ def _merge(path: str, keys: list[str], fresh: DataFrame, affected: DataFrame | N
     Returns the numbers of rows before, inserted, updated, deleted and after.
     """
     spark = fresh.sparkSession
-    fresh = _staged(fresh.withColumn("game_group", group))
+    fresh = fresh.withColumn("game_group", group)
     table = _stored(spark, path)
-    old = fresh.limit(0) if table is None else table.select(*fresh.columns)
+    if table is None:
+        # Nothing to compare with or to keep.
+        fresh.write.mode("overwrite").partitionBy("game_group").parquet(path)
+        written = _stored(spark, path)
+        inserted = 0 if written is None else written.count()
+        return 0, inserted, 0, 0, inserted
+    fresh = _staged(fresh)
+    old = table.select(*fresh.columns)
     before = old.count()
     if affected is None:
         stale, kept = old, old.limit(0)
