@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from hoopflow.functions import duration_minutes, whole_number
 from hoopflow.operators.ordering import latest_by_key, latest_where_few_repeat
 from hoopflow.operators.profiling import value_frequencies
+from hoopflow.plans import dimensions as dims
+from hoopflow.plans.silver import silver_play_by_play
+from hoopflow.sources.feeds import read_feed
+from hoopflow.sources.schemas import feed_schema
 
 
 def test_latest_rows_where_few_repeat(spark):
@@ -37,3 +43,18 @@ def test_usual_and_odd_forms_read_alike(spark):
     assert [None if r.m is None else round(r.m, 4) for r in rows] == [11.7, 11.7, 62.05, 0.0, 5.0, None, None, None]
     numbers = spark.createDataFrame([(t,) for t in ["12", " 12 ", "12.0", "1.5", "", None, "x"]], "t string")
     assert [r.n for r in numbers.select(whole_number("t", "int").alias("n")).collect()] == [12, 12, 12, None, None, None, None]
+
+
+def test_event_table_code_can_be_compiled(spark, tmp_path, capsys):
+    """The Java runtime leaves methods of more than 8,000 bytes uncompiled, which makes them many times slower."""
+    spark.createDataFrame([], feed_schema("play_events")).write.parquet(str(tmp_path / "play_events.parquet"))
+    events = read_feed(spark, str(tmp_path), "play_events", file_order=True)
+    types, actions = dims.dim_event_types(spark, events), dims.dim_event_actions(spark, events)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for few_columns in (False, True):
+            silver_play_by_play(events, types, actions, few_columns).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
