@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopflow.functions import whole_number
-from hoopflow.operators.ordering import FILE_ORDER, latest_by_key
+from hoopflow.operators.ordering import FILE_ORDER, latest_by_key, latest_where_few_repeat
 from hoopflow.plans.silver import valid_events
 from hoopflow.streaming.events import finish, start_event_stream
 
@@ -50,9 +50,21 @@ def scoreboard(events: DataFrame) -> DataFrame:
     )
 
 
+def events_of_touched_games(received: DataFrame, batch_id: int) -> DataFrame:
+    """Each event of the games in batch `batch_id` once, as last listed, from all batches received."""
+    new = received.where(F.col("batch_id") == batch_id)
+    # At most GAME_PARTS numbers.
+    parts = [row.game_part for row in new.select("game_part").distinct().collect()]
+    touched = received.where(F.col("game_part").isin(parts)).join(new.select("game_id").distinct(), "game_id", "left_semi")
+    # Only the few repeated events are sorted with their long place in the files.
+    return latest_where_few_repeat(touched, ["game_id", "event_num"])
+
+
 def _update(event_dir: str, board_dir: str) -> Callable[[DataFrame, int], None]:
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # One open file per part, so that a task needn't sort all its events by part before it writes them.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", GAME_PARTS)
         rows = valid_events(batch).select(
             "game_id",
             "event_num",
@@ -66,11 +78,7 @@ def _update(event_dir: str, board_dir: str) -> Callable[[DataFrame, int], None]:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("game_part")
         writer.parquet(os.path.join(event_dir, f"batch_id={batch_id}"))
         received = spark.read.schema(STORED).parquet(event_dir).where(F.col("batch_id") <= batch_id)
-        new = received.where(F.col("batch_id") == batch_id)
-        # At most GAME_PARTS numbers.
-        parts = [row.game_part for row in new.select("game_part").distinct().collect()]
-        touched = received.where(F.col("game_part").isin(parts)).join(new.select("game_id").distinct(), "game_id", "left_semi")
-        board = scoreboard(latest_by_key(touched, ["game_id", "event_num"]))
+        board = scoreboard(events_of_touched_games(received, batch_id))
         board.write.mode("overwrite").parquet(os.path.join(board_dir, f"batch_id={batch_id}"))
 
     return update

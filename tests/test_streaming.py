@@ -10,7 +10,7 @@ from hoopflow.operators.ordering import with_file_order
 from hoopflow.plans import dimensions as dims
 from hoopflow.plans.silver import silver_play_by_play
 from hoopflow.streaming.events import ingest_play_events, stored_events
-from hoopflow.streaming.scoreboard import live_scoreboard, scoreboard
+from hoopflow.streaming.scoreboard import STORED, events_of_touched_games, live_scoreboard, scoreboard
 from tests.oracle import data_dir
 
 
@@ -68,3 +68,15 @@ def test_scoreboard_rows(spark):
     assert sorted(map(tuple, scoreboard(spark.createDataFrame(rows, schema)).collect())) == [
         (1, 3, 9, 4, None, 9, 9, "tied"), (2, 1, 1, 1, "a", None, None, None), (3, 2, 2, 1, "x", 0, 2, "away"),
     ]
+
+
+def test_board_sorts_only_repeated_events(spark, capsys):
+    # Made-up events: one is listed twice, and game 2 has none in the newest batch.
+    rows = [
+        (1, 1, 1, "a", 0, 0, ("f", 1), 0, 5), (1, 2, 1, "b", 2, 0, ("f", 2), 0, 5), (2, 1, 1, "c", 0, 0, ("f", 3), 0, 5),
+        (1, 2, 1, "d", 3, 0, ("g", 1), 1, 5),
+    ]
+    found = events_of_touched_games(spark.createDataFrame(rows, STORED), 1)
+    assert sorted((r.game_id, r.event_num, r.pc_time) for r in found.collect()) == [(1, 1, "a"), (1, 2, "d")]
+    found.explain("simple")
+    assert "LeftAnti" in capsys.readouterr().out
