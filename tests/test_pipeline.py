@@ -126,3 +126,11 @@ def test_repeated_publishing_and_streaming_jobs(spark, clean_feeds, tmp_path):
     expected = sorted(map(tuple, jobs.silver_play_by_play(spark, clean_feeds).collect()), key=str)
     for _ in range(2):
         assert sorted(map(tuple, jobs.stream_play_events(spark, clean_feeds).collect()), key=str) == expected
+
+
+def test_gold_tables_share_their_silver_tables_while_published(spark, capsys):
+    layers = Layers(spark, data_dir("sf0.001"))
+    with pipeline.kept_for_gold(layers):
+        layers.gold_player_averages.explain()
+        assert "InMemoryTableScan" in capsys.readouterr().out
+    assert not layers.playerboxscore.is_cached
