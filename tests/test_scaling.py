@@ -7,9 +7,10 @@ import re
 from pyspark.sql import functions as F
 
 from hoopflow.functions import duration_minutes, whole_number
-from hoopflow.operators.ordering import latest_by_key, latest_where_few_repeat
+from hoopflow.operators.ordering import latest_by_key, latest_in_group, latest_where_few_repeat
 from hoopflow.operators.profiling import value_frequencies
 from hoopflow.plans import dimensions as dims
+from hoopflow.plans import game_flow
 from hoopflow.plans.silver import silver_play_by_play
 from hoopflow.sources.feeds import read_feed
 from hoopflow.sources.schemas import feed_schema
@@ -23,6 +24,33 @@ def test_latest_rows_where_few_repeat(spark):
     assert found.count() == 501 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
 
 
+def test_latest_rows_in_groups(spark):
+    rows = [(g, i, i, "only") for g in (1, 2, None) for i in range(50)]
+    rows += [(1, 7, 900, "newest"), (1, 7, 800, "newer"), (2, 0, -1, "older"), (None, 49, 99, "newer")]
+    table = spark.createDataFrame(rows, "game bigint, event int, place int, text string")
+    found = latest_in_group(table, "game", "event", "place")
+    expected = latest_by_key(table, ["game", "event"], "place")
+    assert found.count() == 150 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_lineups_move_events_once(spark, tmp_path, capsys):
+    spark.createDataFrame([], feed_schema("play_events")).write.parquet(str(tmp_path / "play_events.parquet"))
+    feed = read_feed(spark, str(tmp_path), "play_events", file_order=True)
+    actions = spark.createDataFrame([(1, "in"), (2, "out")], "event_action_type_id tinyint, event_action_type string")
+    types = spark.createDataFrame([(1, "substitution")], "event_msg_type_id tinyint, event_msg_type string")
+    lines = spark.createDataFrame([(1, 5, 1, True)], "game_id bigint, team_id bigint, player_id bigint, starter_flag boolean")
+    games = spark.createDataFrame([(1, 5, 6)], "game_id bigint, home_team_id bigint, away_team_id bigint")
+    events = silver_play_by_play(feed, types, actions, few_columns=True)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        game_flow.lineup_stints(events, actions, lines, games).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    plan = capsys.readouterr().out
+    # One exchange by game brings the events together; no other goes by event.
+    assert plan.count("FileScan parquet") == 1 and not re.search(r"Exchange hashpartitioning\([^)]*event_num", plan)
+
+
 def test_values_are_not_gathered_by_column(spark, capsys):
     table = spark.range(1000).select("id", (F.col("id") % 3).alias("third"))
     rows = value_frequencies(table, "t")
