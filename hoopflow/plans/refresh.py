refresh_layers: store events without sorting them by season first

Symptom: Tasks that store a delivery or rewrite a table by season spill to disk once they read many events.
Evidence: Storing 3.8 million events (local, 2 cores, 1 GB heap) spilled 356 MB; Spark sorted all wide rows of a task by season before writing, 218 MB in the largest task.
Fix: A task keeps one small-paged file open per season and type and writes rows as they come. Nested documents are still sorted, as their open files take more memory.
Effect: at 1 GB of input CPU 2433 -> 2522 s, shuffle 0.97 -> 0.97 GB, spill 5.46 -> 0.00 GB, read 14.58 -> 14.87 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 1023 -> 336 MB; at 6 GB of input CPU 10115 -> 9181 s, shuffle 6.37 -> 6.38 GB, spill 35.56 -> 0.00 GB, read 82.61 -> 83.92 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 1409 -> 671 MB; with hot keys, at 1 GB of input CPU 2699 -> 2383 s, shuffle 0.97 -> 0.97 GB, spill 4.87 -> 0.00 GB, read 14.63 -> 14.89 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 1023 -> 336 MB.

@@ -40,6 +40,12 @@ KEYS = {
 }
 
 
+# Parts that one task writes side by side; a task that meets more of them sorts its remaining rows by part.
+OPEN_PARTS = 64
+# An open file holds a page and a dictionary for each column, so these are kept small.
+SMALL_PAGES = {"parquet.page.size": 65_536, "parquet.dictionary.page.size": 65_536}
+
+
 def game_group(game_id: Column) -> Column:
     """The digits of a game id before its last eight: game type and season."""
     return F.coalesce(F.floor(game_id / 100_000_000), F.lit(0)).cast("int")
@@ -58,6 +64,25 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _write_parts(rows: DataFrame, path: str, replaced: str, side_by_side: bool = True) -> None:
+    """Write rows to one folder per `game_group`, replacing all folders ("static") or those with new rows ("dynamic").
+
+    With `side_by_side`, a task keeps a file open per part and needn't hold all its rows to sort them by part first.
+    That suits flat rows; open files of documents with very many columns take more memory than the sort.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("game_group")
+    if not side_by_side:
+        writer.parquet(path)
+        return
+    conf, open_files = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(open_files)
+    conf.set(open_files, OPEN_PARTS)
+    try:
+        writer.options(**SMALL_PAGES).parquet(path)
+    finally:
+        conf.set(open_files, before)
+
+
 def store_batch(feeds: dict[str, DataFrame], batch: int, folder: str) -> None:
     """Keep the raw rows of a batch, replacing those of an earlier try of the same batch."""
     for name, rows in feeds.items():
@@ -65,8 +90,8 @@ def store_batch(feeds: dict[str, DataFrame], batch: int, folder: str) -> None:
             place = F.struct(F.lit(batch).alias("batch"), F.col(FILE_ORDER)["file"].alias("file"), F.col(FILE_ORDER)["row"].alias("row"))
             rows = rows.withColumn(FILE_ORDER, place)
         group = game_group(whole_number("gameId")) if name in GAME_FEEDS else F.lit(0)
-        writer = rows.withColumn("game_group", group).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("game_group").parquet(os.path.join(folder, "received", name, f"batch={batch}"))
+        path = os.path.join(folder, "received", name, f"batch={batch}")
+        _write_parts(rows.withColumn("game_group", group), path, "static", side_by_side=name != "box_scores")
 
 
 def _merge(path: str, keys: list[str], fresh: DataFrame, affected: DataFrame | None, group: Column) -> tuple[int, ...]:
@@ -80,7 +105,7 @@ def _merge(path: str, keys: list[str], fresh: DataFrame, affected: DataFrame | N
     table = _stored(spark, path)
     if table is None:
         # Nothing to compare with or to keep.
-        fresh.write.mode("overwrite").partitionBy("game_group").parquet(path)
+        _write_parts(fresh, path, "static")
         written = _stored(spark, path)
         inserted = 0 if written is None else written.count()
         return 0, inserted, 0, 0, inserted
@@ -107,7 +132,7 @@ def _merge(path: str, keys: list[str], fresh: DataFrame, affected: DataFrame | N
         # At most one row per game type and season.
         touched = {r[0] for r in stale.select("game_group").union(fresh.select("game_group")).distinct().collect()}
         merged = _staged(kept.where(F.col("game_group").isin(*touched)).unionByName(fresh))
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("game_group").parquet(path)
+        _write_parts(merged, path, "dynamic")
         for group_id in touched - {r[0] for r in merged.select("game_group").distinct().collect()}:
             merged.limit(0).drop("game_group").write.mode("overwrite").parquet(os.path.join(path, f"game_group={group_id}"))
     return before, inserted, updated, deleted, before + inserted - deleted

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hoopflow.functions import whole_number
 from hoopflow.operators.ordering import FILE_ORDER
 from hoopflow.plans.layers import Layers, LayersFromTables
-from hoopflow.plans.refresh import GAME_FEEDS, KEYS, read_table, take_in_batch
+from hoopflow.plans.refresh import GAME_FEEDS, KEYS, read_table, store_batch, take_in_batch
 from hoopflow.sources.feeds import read_feed
 from tests.oracle import data_dir
 
@@ -44,3 +45,24 @@ def test_tables_follow_batches_as_a_full_build_would(spark, tmp_path):
     assert report["gameteamtotals"].deleted >= 1 and report["pbp"].updated > 0
     repeated = take_in_batch(spark, second, 2, folder).collect()
     assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in repeated)
+
+
+def test_stored_events_are_not_sorted_by_part(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, write = spark.conf.get(setting), [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        during.append(int(spark.conf.get(setting)))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    # More games, each of a season of its own, than files may be open, and one without an id. All are made up.
+    games = [f"{season:05d}00000001" for season in range(201, 280)] + [None]
+    events = spark.createDataFrame([(game, n) for n in range(3) for game in games], "gameId string, actionNumber int")
+    store_batch({"play_events": events}, 1, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "received" / "play_events"))
+    # Spark sorts all rows of a task by part unless several files may be open at once.
+    assert len(during) == 1 and during[0] > 1 and spark.conf.get(setting) == before
+    assert stored.select("game_group").distinct().count() == len(games)
+    rows = stored.select(*events.columns)
+    assert rows.exceptAll(events).isEmpty() and events.exceptAll(rows).isEmpty()
